@@ -17,8 +17,8 @@ from salescast.functions.numeric import linear_combination
 from salescast.operators import linear
 from salescast.operators.aggregates import KEY
 from salescast.operators.features import FEATURES, LABEL, VALID_MONTH
-from salescast.operators.folds import assign_folds
-from salescast.plans.preparation import Prepared, forecast_path, prepare
+from salescast.operators.folds import assign_folds, fold_sql
+from salescast.plans.preparation import TRAINING_FEATURES_SQL, Prepared, forecast_path, prepare
 from salescast.sources.publish import attach_predictions, publish
 
 FOLDS = 5
@@ -201,3 +201,12 @@ def ridge_holdout_evaluation(spark: SparkSession, data_dir: str, alpha: float =
         ("train_mean", int(held.n), float(np.sqrt(mean_only.heldout_mse(held)))),
     ]
     return spark.createDataFrame(out, HOLDOUT_SCHEMA)
+
+
+# Reference SQL (DuckDB) for the fold assignment: one window over the ordered rows.
+ASSIGN_CV_FOLDS_SQL = fold_sql(
+    f"SELECT * FROM ({TRAINING_FEATURES_SQL}) WHERE "
+    + " AND ".join(f"{c} IS NOT NULL" for c in FEATURES),
+    KEY,
+    FOLDS,
+)

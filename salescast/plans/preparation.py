@@ -143,3 +143,22 @@ def city_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.groupBy("date_block_num", "shop_city").agg(
         F.sum("item_cnt_month").alias("units"), F.count_distinct("shop_id").alias("n_shops")
     )
+
+
+# Reference SQL (DuckDB) for the preparation jobs, built from the operators' own SQL.
+TRAINING_FEATURES_SQL = features.attach_codes_sql(
+    cleaning.CLEAN_SALES_SQL, encoding.ENCODE_SHOPS_SQL, encoding.ENCODE_ITEMS_SQL
+)
+REQUEST_FEATURES_SQL = features.request_codes_sql(encoding.ENCODE_SHOPS_SQL, encoding.ENCODE_ITEMS_SQL)
+
+CATEGORY_MONTH_TOTALS_SQL = f"""
+WITH t AS ({TRAINING_FEATURES_SQL}), it AS ({encoding.ENCODE_ITEMS_SQL})
+SELECT t.date_block_num, it.type, sum(t.item_cnt_month) AS units, count(*) AS n_pairs
+FROM t LEFT JOIN it ON t.item_id = it.item_id GROUP BY ALL
+"""
+
+CITY_MONTH_TOTALS_SQL = f"""
+WITH t AS ({TRAINING_FEATURES_SQL}), sh AS ({encoding.ENCODE_SHOPS_SQL})
+SELECT t.date_block_num, sh.shop_city, sum(t.item_cnt_month) AS units, count(DISTINCT t.shop_id) AS n_shops
+FROM t LEFT JOIN sh ON t.shop_id = sh.shop_id GROUP BY ALL
+"""
