@@ -48,6 +48,7 @@ def local_session(app: str = "salescast", cores: str = "*", shuffle_partitions:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", os.environ.get("SALESCAST_DRIVER_MEMORY", "8g"))
     )
     spark = builder.getOrCreate()
