@@ -16,9 +16,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def workspace_dir(spark: SparkSession) -> str:
-    """Return the shared folder for checkpoints and outputs, creating one only in local mode."""
+    """Return the shared folder for checkpoints and outputs, creating one only in local mode.
+
+    The configured ``spark.checkpoint.dir`` itself is used (not the per-application
+    folder Spark creates inside it), so a rerun after a stop finds the stored progress of
+    resumable fits.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None)
+    current = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not current:
         if not sc.master.startswith("local"):
             raise RuntimeError(
