@@ -33,7 +33,7 @@ def _split(df: DataFrame, reason) -> tuple[DataFrame, DataFrame]:
 
 def validate_sales(sales: DataFrame, first_year: int = FIRST_YEAR) -> tuple[DataFrame, DataFrame]:
     """(good, quarantined): parse ``date`` and check it agrees with the month index."""
-    day = F.try_to_date(F.col("date"), F.lit(DATE_FORMAT))
+    day = F.try_to_date(F.col("date"), DATE_FORMAT)
     with_day = sales.withColumn("item_price", nan_to_null(F.col("item_price"))).withColumn("sale_date", day)
     expected = (F.year("sale_date") - F.lit(first_year)) * 12 + F.month("sale_date") - 1
     reason = (
