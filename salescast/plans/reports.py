@@ -23,6 +23,7 @@ from salescast.operators.aggregates import (
 from salescast.operators import encoding
 from salescast.operators.features import FEATURES, split_by_period
 from salescast.operators.features import request_features as build_request_features
+from salescast.operators.joins import sized_broadcast
 from salescast.operators.quantiles import approx_quantiles
 from salescast.sources.tables import (
     INPUT_TABLES,
@@ -34,6 +35,8 @@ from salescast.sources.tables import (
 )
 
 SALES_NUMERIC = ["date_block_num", "shop_id", "item_id", "item_price", "item_cnt_day"]
+# The item catalog is broadcast to sales lines when it has at most this many rows.
+ITEM_BROADCAST_ROWS = 5_000_000
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -153,16 +156,24 @@ TOP_CORRELATED_SCHEMA = T.StructType(
 def top_correlated_columns(spark: SparkSession, data_dir: str, k: int = 10, target: str = "item_cnt_month") -> DataFrame:
     """The k feature-table columns most positively correlated with the label, and their sub-matrix.
 
-    One aggregation computes every pair; the ranking then runs on that small matrix.
+    Two aggregation passes: every column against the label, then the pairs among the k
+    kept columns; the ranking itself runs on that one row of correlations.
     """
     rows = Tables(spark, data_dir).feature_table.where(F.col("date_block_num") <= 33)
-    matrix = {(r.col_a, r.col_b): r.corr for r in profiling.correlation_long(rows, FEATURE_TABLE_NUMERIC).collect()}
+    with_label = [(c, target) for c in FEATURE_TABLE_NUMERIC]
+    label_corr = {
+        r.col_a: r.corr
+        for r in profiling.correlation_long(rows, FEATURE_TABLE_NUMERIC, with_label).collect()
+        if r.col_b == target
+    }
 
     def rank_key(c: str):
-        r = matrix[(c, target)]
+        r = label_corr[c]
         return (0 if c == target else 1, r is None, -(r if r is not None else 0.0), c)
 
     ranked = sorted(FEATURE_TABLE_NUMERIC, key=rank_key)[:k]
+    pairs = [(a, b) for i, a in enumerate(ranked) for b in ranked[i:]]
+    matrix = {(r.col_a, r.col_b): r.corr for r in profiling.correlation_long(rows, ranked, pairs).collect()}
     out = [
         (i + 1, a, j + 1, b, matrix[(a, b)])
         for i, a in enumerate(ranked)
@@ -382,3 +393,20 @@ SELECT date_block_num, shop_id, item_id,
        CASE WHEN date_block_num < 33 THEN 'train' WHEN date_block_num = 33 THEN 'valid' ELSE 'forecast' END AS split
 FROM feature_table WHERE date_block_num <= 34
 """
+
+
+def sales_with_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw daily sales line with its item's category id (NULL for items not in the catalog).
+
+    The catalog side holds one row per item; it is broadcast when a count shows it small,
+    otherwise both sides are shuffled on item_id.
+    """
+    t = Tables(spark, data_dir)
+    cats = sized_broadcast(t.items.select("item_id", "item_category_id"), ITEM_BROADCAST_ROWS)
+    return t.sales.join(cats, "item_id", "left").select(*cleaning.SALES_COLUMNS, "item_category_id")
+
+
+SALES_WITH_CATEGORY_SQL = f"""
+WITH s AS ({_SALES_NAN})
+SELECT s.*, i.item_category_id FROM s LEFT JOIN item_catalog i ON s.item_id = i.item_id
+"""
