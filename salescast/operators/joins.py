@@ -36,14 +36,25 @@ def anti_join(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame
     return df.join(other.select(*keys), list(keys), "left_anti")
 
 
-def flag_membership(df: DataFrame, other: DataFrame, keys: Sequence[str], out: str) -> DataFrame:
+def flag_membership(
+    df: DataFrame, other: DataFrame, keys: Sequence[str], out: str, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
     """Add a boolean ``out``: does the row's key occur in ``other``?
 
-    ``other`` is reduced to distinct keys first (map-side), so the join cannot fan out.
+    ``other`` (typically the large fact table) is first reduced to the keys that ``df``
+    asks about, by a semi join against ``df``'s distinct keys (broadcast when a count shows
+    them small, so the large side is filtered without a shuffle), and only then made
+    distinct. The final join cannot fan out.
     """
     keys = list(keys)
     present = F.lit(True)
     for k in keys:
         present = present & F.col(k).isNotNull()
-    marks = other.select(*keys).where(present).distinct().withColumn(out, F.lit(True))
+    wanted = sized_broadcast(df.select(*keys).where(present).distinct(), max_broadcast_rows)
+    marks = (
+        other.select(*keys)
+        .join(wanted, keys, "left_semi")
+        .distinct()
+        .withColumn(out, F.lit(True))
+    )
     return df.join(marks, keys, "left").withColumn(out, F.coalesce(F.col(out), F.lit(False)))

@@ -13,6 +13,12 @@ import tempfile
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Set to "true" to ignore stored progress of resumable fits and start them over.
+REFIT_CONF = "salescast.refit"
+
+
+def refit_requested(spark: SparkSession) -> bool:
+    return str(spark.conf.get(REFIT_CONF, "false")).lower() == "true"
 
 
 def workspace_dir(spark: SparkSession) -> str:
