@@ -23,6 +23,7 @@ from salescast.operators.aggregates import (
 from salescast.operators import encoding
 from salescast.operators.features import FEATURES, split_by_period
 from salescast.operators.features import request_features as build_request_features
+from salescast.operators.evaluation import rmse_column
 from salescast.operators.joins import sized_broadcast
 from salescast.operators.quantiles import approx_quantiles
 from salescast.sources.tables import (
@@ -253,8 +254,8 @@ def holdout_rmse(spark: SparkSession, data_dir: str, valid: int = 33) -> DataFra
     lag = F.coalesce(F.col("item_cnt_month_lag_1").cast("double"), F.lit(0.0))
     wide = scored.agg(
         F.count(F.lit(1)).alias("n"),
-        F.sqrt(F.avg(F.pow(y - lag, 2))).alias("lag_1"),
-        F.sqrt(F.avg(F.pow(y - train_mean, 2))).alias("train_mean"),
+        rmse_column(y, lag).alias("lag_1"),
+        rmse_column(y, train_mean).alias("train_mean"),
     )
     return wide.select(
         F.inline(
