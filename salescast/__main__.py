@@ -20,7 +20,7 @@ def jobs() -> dict:
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            if name.startswith("_") or fn.__module__ != module.__name__:
+            if name.startswith(("_", "read_")) or fn.__module__ != module.__name__:
                 continue
             sig = inspect.signature(fn)
             returns_frame = str(sig.return_annotation) == "DataFrame"
