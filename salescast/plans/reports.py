@@ -26,6 +26,8 @@ from salescast.operators.features import request_features as build_request_featu
 from salescast.operators.evaluation import rmse_column
 from salescast.operators.joins import sized_broadcast
 from salescast.operators.quantiles import approx_quantiles
+from salescast.plans.preparation import data_key
+from salescast.session import output_path, run_path, store_table
 from salescast.sources.tables import (
     INPUT_TABLES,
     LAG_COLUMNS,
@@ -204,15 +206,26 @@ def stale_requested_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return stale_in_requests(t.requests, stale_items(t.sales))
 
 
-def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History class of each forecast request: pair_seen, item_only or no_data."""
+def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return coverage.classify_coverage(t.requests, cleaning.clean_sales(t.sales))
 
 
+def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History class of each forecast request: pair_seen, item_only or no_data.
+
+    The classified requests are stored, and the count per class is written beside them
+    as a small JSON report.
+    """
+    stored = store_table(_classified(spark, data_dir), run_path(spark, "request_coverage"))
+    report = output_path(spark, "reports", data_key(data_dir), "request_coverage_counts")
+    coverage.coverage_counts(stored).coalesce(1).write.mode("overwrite").json(report)
+    return stored
+
+
 def coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of requests in each history class (all three classes always listed)."""
-    return coverage.coverage_counts(request_coverage(spark, data_dir))
+    return coverage.coverage_counts(_classified(spark, data_dir))
 
 
 def request_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
