@@ -6,6 +6,7 @@ in wide form in a single pass and then unpivoted into long rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -163,19 +164,96 @@ def box_stats(long: DataFrame, by: Sequence[str] = ("stage", "column_name"), app
     return box_stats_from_quartiles(hist, quartiles.drop("n"), by)
 
 
+# At most this many distinct missing-value patterns are merged on the driver; beyond it
+# the correlations are computed with per-pair masks instead.
+MAX_NULL_PATTERNS = 4096
+
+
+def _pairs(cols: Sequence[str], pairs: Sequence[tuple[str, str]] | None) -> list[tuple[str, str]]:
+    cols = list(cols)
+    return list(pairs) if pairs is not None else [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+
+
+def _clamped(r: float | None, diagonal: bool) -> float | None:
+    if r is None or math.isnan(r):
+        return None
+    return 1.0 if diagonal else max(-1.0, min(1.0, r))
+
+
 def correlation_long(df: DataFrame, cols: Sequence[str], pairs: Sequence[tuple[str, str]] | None = None) -> DataFrame:
     """(col_a, col_b, corr): Pearson correlation over rows where both values are present.
 
     NULL (never an error) with fewer than two such rows or a constant column; values are
-    clamped to [-1, 1] and the diagonal is exactly 1 when defined. All pairs are computed
-    in one aggregation pass.
+    clamped to [-1, 1] and the diagonal is exactly 1 when defined.
+
+    Rows are grouped by which of the columns are present (a small bit pattern), and one
+    aggregation gives each pattern's count, means, minima, maxima and population
+    covariances (numerically stable merges, combined map-side). A pair's correlation
+    merges the patterns in which both of its columns are present. Only the patterns reach
+    the driver - at most 2^k rows for k columns, checked against a limit - never data rows.
     """
-    cols = list(cols)
-    if pairs is None:
-        pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    cols = list(dict.fromkeys(cols))
+    pairs = _pairs(cols, pairs)
+    needed = sorted({c for p in pairs for c in p}, key=cols.index)
+    idx = {c: i for i, c in enumerate(needed)}
+    pattern = F.lit(0)
+    for c, i in idx.items():
+        pattern = pattern + F.when(present(df, c), F.lit(1 << i)).otherwise(F.lit(0))
+    values = {c: F.when(present(df, c), F.col(c).cast("double")) for c in needed}
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for c, i in idx.items():
+        aggs += [F.avg(values[c]).alias(f"_m{i}"), F.min(values[c]).alias(f"_lo{i}"), F.max(values[c]).alias(f"_hi{i}")]
+    cov_keys = sorted({tuple(sorted((idx[a], idx[b]))) for a, b in pairs} | {(i, i) for i in idx.values()})
+    aggs += [F.covar_pop(values[needed[i]], values[needed[j]]).alias(f"_c{i}_{j}") for i, j in cov_keys]
+    groups = df.groupBy(pattern.alias("_pattern")).agg(*aggs).limit(MAX_NULL_PATTERNS + 1).collect()
+    if len(groups) > MAX_NULL_PATTERNS:
+        return _correlation_masked(df, cols, pairs)
+
+    def merged(i: int, j: int):
+        bits = (1 << i) | (1 << j)
+        rows = [g for g in groups if g["_pattern"] & bits == bits]
+        n = float(sum(g["_n"] for g in rows))
+        if n < 2:
+            return None
+        lo_i, hi_i = min(g[f"_lo{i}"] for g in rows), max(g[f"_hi{i}"] for g in rows)
+        lo_j, hi_j = min(g[f"_lo{j}"] for g in rows), max(g[f"_hi{j}"] for g in rows)
+        if lo_i == hi_i or lo_j == hi_j:
+            return None
+        mi = sum(g["_n"] * g[f"_m{i}"] for g in rows) / n
+        mj = sum(g["_n"] * g[f"_m{j}"] for g in rows) / n
+
+        def co(a: int, b: int, ma: float, mb: float) -> float:
+            key = f"_c{min(a, b)}_{max(a, b)}"
+            return sum(g["_n"] * (g[key] + (g[f"_m{a}"] - ma) * (g[f"_m{b}"] - mb)) for g in rows) / n
+
+        cij, cii, cjj = co(i, j, mi, mj), co(i, i, mi, mi), co(j, j, mj, mj)
+        if cii <= 0 or cjj <= 0:
+            return None
+        return cij / math.sqrt(cii * cjj)
+
+    out = []
+    for a, b in pairs:
+        r = _clamped(merged(idx[a], idx[b]), a == b)
+        out.append((a, b, r))
+        if a != b:
+            out.append((b, a, r))
+    return df.sparkSession.createDataFrame(out, CORRELATION_SCHEMA)
+
+
+CORRELATION_SCHEMA = T.StructType(
+    [
+        T.StructField("col_a", T.StringType()),
+        T.StructField("col_b", T.StringType()),
+        T.StructField("corr", T.DoubleType()),
+    ]
+)
+
+
+def _correlation_masked(df: DataFrame, cols: Sequence[str], pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """The same correlations with one masked aggregate per pair, for many null patterns."""
     aggs = []
     for k, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
+        both = present(df, a) & present(df, b)
         xa = F.when(both, F.col(a).cast("double"))
         xb = F.when(both, F.col(b).cast("double"))
         cov = F.covar_samp(xa, xb)
