@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 SHOP_TYPE_KEYWORDS = ["мтрц", "трц", "трк", "тц", "тк"]
 NO_DATA = "NO_DATA"
 
-# Category-name repairs: (category ids, text, replacement). Only the rule for category 32
-# takes effect in the original workflow; the other two were intended as well.
+# Category-name repairs: (category ids, text, replacement). The default applies only the
+# rule for category 32; the full set also repairs the game and blank-media categories.
 EFFECTIVE_CATEGORY_REPAIRS = [((32,), "Карты оплаты", "Карты оплаты -")]
 ALL_CATEGORY_REPAIRS = [
     ((26, 27, 28, 29, 30, 31), "Игры", "Игры -"),

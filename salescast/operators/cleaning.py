@@ -17,7 +17,7 @@ from salescast.operators.quantiles import exact_median
 
 MAX_DAILY_QUANTITY = 1001.0
 MAX_PRICE = 300000.0
-# The fixed donor group of the original cleaning: month 4, shop 32, item 2973.
+# The fixed donor group of the default cleaning: month 4, shop 32, item 2973.
 DONOR_GROUP = {"date_block_num": 4, "shop_id": 32, "item_id": 2973}
 
 SALES_COLUMNS = ["date", "date_block_num", "shop_id", "item_id", "item_price", "item_cnt_day"]
