@@ -35,9 +35,18 @@ def stream_source(path: str) -> str:
     return path
 
 
+# Session setting: at most this many new sales files per micro-batch (unset: all new files).
+MAX_FILES_CONF = "salescast.stream.maxFilesPerTrigger"
+
+
 def read_sales_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Daily sales lines as a stream, with NaN read as NULL."""
+    """Daily sales lines as a stream, with NaN read as NULL.
+
+    The sales table may be one file or a folder that receives new files over time.
+    """
     reader = spark.readStream.schema(SALES_SCHEMA)
+    if max_files_per_trigger is None and spark.conf.get(MAX_FILES_CONF, None):
+        max_files_per_trigger = int(spark.conf.get(MAX_FILES_CONF))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.parquet(stream_source(table_path(data_dir, SALES)))
