@@ -24,6 +24,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 64
+# Rank error of the bucket cut points: it only affects how evenly buckets split the work,
+# never the quantiles themselves.
+CUT_ERROR = 0.05
 
 
 def value_histogram(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -40,7 +43,7 @@ def _range_cuts(df: DataFrame, value: str, buckets: int) -> list[float]:
     if buckets <= 1:
         return []
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.where(F.col(value).isNotNull()).approxQuantile(value, probs, 0.01)
+    cuts = df.where(F.col(value).isNotNull()).approxQuantile(value, probs, CUT_ERROR)
     return sorted({float(c) for c in cuts if c is not None and math.isfinite(c)})
 
 
