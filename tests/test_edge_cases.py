@@ -142,3 +142,21 @@ def test_contiguous_folds(spark):
 def test_blend_example(spark):
     row = spark.range(1).select(blend(F.lit(10.0), F.lit(20.0)).alias("b")).first()
     assert row.b == pytest.approx(10.6)
+
+
+def test_broadcast_only_below_the_proven_size(spark):
+    from salescast.operators.joins import sized_broadcast
+
+    small_side = spark.range(5)
+    assert sized_broadcast(small_side, max_rows=1) is small_side
+    hinted = sized_broadcast(small_side, max_rows=10)
+    assert hinted is not small_side
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(100)
+        plan_hinted = big.join(hinted, "id")._jdf.queryExecution().executedPlan().toString()
+        plan_plain = big.join(sized_broadcast(small_side, max_rows=1), "id")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan_hinted
+    assert "BroadcastHashJoin" not in plan_plain
