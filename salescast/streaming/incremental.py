@@ -33,7 +33,7 @@ class MonthlyTotalsTable:
 
     def done_months(self) -> set[int]:
         try:
-            rows = self.spark.read.json(self._done_path).collect()
+            rows = self.spark.read.option("recursiveFileLookup", "true").json(self._done_path).collect()
         except Exception:
             return set()
         return {int(r["month"]) for r in rows}

@@ -152,3 +152,13 @@ def test_csv_names_with_commas_and_quotes(spark):
     df.write.option("header", True).option("escape", '"').csv(path)
     back = read_csv_table(spark, path, df.schema).collect()
     assert back[0].shop_name == 'Город ТЦ "Мега", 5'
+
+
+def test_incremental_build_records_finished_months(spark, small):
+    from salescast.plans.preparation import data_key
+    from salescast.session import output_path
+
+    incremental.incremental_monthly_totals(spark, small)
+    table = incremental.MonthlyTotalsTable(spark, output_path(spark, "incremental", data_key(small), "monthly_totals"))
+    months = {r[0] for r in Tables(spark, small).sales.select("date_block_num").distinct().collect()}
+    assert table.done_months() == months
