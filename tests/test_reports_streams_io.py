@@ -162,3 +162,11 @@ def test_incremental_build_records_finished_months(spark, small):
     table = incremental.MonthlyTotalsTable(spark, output_path(spark, "incremental", data_key(small), "monthly_totals"))
     months = {r[0] for r in Tables(spark, small).sales.select("date_block_num").distinct().collect()}
     assert table.done_months() == months
+
+
+def test_month_filter_reaches_the_parquet_scan(spark, small):
+    from pyspark.sql import functions as F
+
+    lines = cleaning.drop_outliers(Tables(spark, small).sales.where(F.col("date_block_num") == 3))
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(date_block_num), EqualTo(date_block_num,3)" in plan
