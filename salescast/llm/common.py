@@ -29,3 +29,8 @@ def unused_name(df: DataFrame, wanted: str) -> str:
     while wanted.lower() in taken:
         wanted += "_"
     return wanted
+
+
+def row_key(docs: DataFrame) -> list[Column]:
+    """96 bits in two columns that tell rows apart by ``doc_id`` and ``text``; never null."""
+    return [F.xxhash64(docs["doc_id"], docs["text"]), F.hash(docs["text"], docs["doc_id"])]

@@ -19,11 +19,11 @@ from itertools import accumulate, combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from salescast.llm.common import checkpointed, read_table, unused_name
+from salescast.llm.common import checkpointed, read_table, row_key, unused_name
 from salescast.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -150,11 +150,6 @@ def _flips(f, bits: int):
     return F.concat(same, F.transform(F.sequence(F.lit(0), F.lit(63)), lambda i: f.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), i))))
 
 
-def _row_key(docs: DataFrame) -> list[Column]:
-    """96 bits that tell rows apart by id and text; never null."""
-    return [F.xxhash64(docs["doc_id"], docs["text"]), F.hash(docs["text"], docs["doc_id"])]
-
-
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
@@ -165,7 +160,7 @@ def near_duplicate_groups(
     null only where no row of the group has an id. Null and empty texts have fingerprint
     zero and link like any other. Repeated rows stay repeated.
     """
-    k1, k2 = _row_key(docs)
+    k1, k2 = row_key(docs)
     marked = with_fingerprint(docs.select("doc_id", "text", k1.alias("k1"), k2.alias("k2")), "f", shingle_words)
     marked = checkpointed(marked.drop("text"))
     classes = checkpointed(marked.groupBy("f").agg(F.min("doc_id").alias("first_id")))
@@ -188,7 +183,7 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_
         .select("w.k1", "w.k2")
     )
     k1, k2 = (unused_name(docs, x) for x in ("k1", "k2"))
-    keyed = docs.select("*", *[x.alias(name) for x, name in zip(_row_key(docs), (k1, k2), strict=True)])
+    keyed = docs.select("*", *[x.alias(name) for x, name in zip(row_key(docs), (k1, k2), strict=True)])
     winners = winners.withColumnsRenamed({"k1": k1, "k2": k2})
     return keyed.join(winners, [k1, k2], "left_semi").dropDuplicates([k1, k2]).drop(k1, k2)
 
