@@ -9,6 +9,7 @@ aggregation over all documents that returns one number per domain.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 from operator import add
 
@@ -19,14 +20,16 @@ from salescast.llm.common import checkpointed, read_table, row_key, unused_name
 
 #: Wanted shares of all tokens.
 TARGETS = {"good": 0.90, "poor": 0.09, "toxic": 0.01}
-#: Labelled documents learned from, per domain; the rows with the smallest hash are taken.
-MAX_PER_DOMAIN = 10_000
+#: Labelled documents learned from; the rows with the smallest hash are taken.
+MAX_LABELLED = 30_000
 #: Most telling tokens kept; bounds the table that is broadcast.
 MAX_VOCABULARY = 20_000
 #: Pseudo-occurrences of each token, spread like all tokens.
 PRIOR = 2.0
-#: Tokens that the evidence of a text is scaled to, so that long texts stay open to doubt.
-EVIDENCE = 50.0
+#: Share of the labelled texts that a token must occur in, so that copied texts don't stand for a domain.
+MIN_SHARE = 0.003
+#: Telling tokens that count in full; more of them count by the root of their number, as they aren't independent.
+EVIDENCE = 25.0
 MAX_STEPS = 100
 #: Distance from the targets, as a share of all tokens, at which the steps end.
 TOLERANCE = 1e-4
@@ -34,25 +37,27 @@ TOLERANCE = 1e-4
 CUT = r"\s+|(?<=\p{L})(?=[^\p{L}\s])"
 
 
-def labelled_domains(documents: DataFrame, labels: DataFrame, per_domain: int = MAX_PER_DOMAIN) -> DataFrame:
+def labelled_domains(documents: DataFrame, labels: DataFrame, limit: int = MAX_LABELLED) -> DataFrame:
     """``text, domain`` of labelled documents: toxic, and else good or poor by quality."""
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
-    named = labels.select("doc_id", domain.alias("domain"))
-    parts = [
-        named.where(F.col("domain") == x).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_domain) for x in sorted(TARGETS)
-    ]
-    return documents.select("doc_id", "text").join(F.broadcast(reduce(DataFrame.unionByName, parts)), "doc_id").select("text", "domain")
+    named = labels.select("doc_id", domain.alias("domain")).where("domain is not null")
+    named = named.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    return documents.select("doc_id", "text").join(F.broadcast(named), "doc_id").select("text", "domain")
 
 
 def _sum(columns) -> Column:
     return reduce(add, columns)
 
 
-def _token_weights(labelled: DataFrame, domains: list[str]) -> DataFrame:
-    """How much likelier (as a logarithm) each telling token is in each domain than in all."""
+def _token_weights(labelled: DataFrame, domains: list[str], least: float) -> DataFrame:
+    """How much likelier (as a logarithm) each telling token is in each domain than in all.
+
+    Tokens in fewer than ``least`` texts are left out.
+    """
     tokens = labelled.select("domain", F.explode(F.array_distinct(F.split(F.coalesce("text", F.lit("")), CUT))).alias("token"))
     counts = tokens.groupBy("token").agg(*[F.count_if(F.col("domain") == d).alias(d) for d in domains])
     counts = checkpointed(counts.where((F.col("token") != "") & (_sum(map(F.col, domains)) > 1)))
+    counts = counts.where(_sum(map(F.col, domains)) >= least)
     totals = counts.agg(*[F.coalesce(F.sum(d), F.lit(0)).alias(d) for d in domains]).first()
     share = {d: (totals[d] + 1) / (sum(totals) + len(domains)) for d in domains}
     n = _sum(map(F.col, domains))
@@ -65,15 +70,19 @@ def _token_weights(labelled: DataFrame, domains: list[str]) -> DataFrame:
 def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> DataFrame:
     """``k1, k2, doc_id, tokens`` and a posterior per domain for each distinct row of ``docs``.
 
-    Texts without a telling token, null and empty ones included, get equal posteriors.
+    Texts without a telling token, null and empty ones included, get the domains' shares of
+    the labelled texts.
     """
-    weights = _token_weights(labelled, domains)
+    sizes = dict.fromkeys(domains, 0) | {r["domain"]: r["count"] for r in labelled.groupBy("domain").count().collect()}
+    total = sum(sizes.values())
+    weights = _token_weights(labelled, domains, MIN_SHARE * total)
+    prior = {d: math.log((sizes[d] + 1) / (total + len(domains))) for d in domains}
     k1, k2 = row_key(docs)
     words = F.filter(F.split(F.coalesce("text", F.lit("")), CUT), lambda x: x != "")
     rows = docs.select(k1.alias("k1"), k2.alias("k2"), "doc_id", words.alias("w"))
     tokens = rows.select("k1", "k2", "doc_id", F.explode_outer("w").alias("token"))
     known = tokens.join(F.broadcast(weights), "token", "left")
-    evidence = {d: F.coalesce(F.sum(d) / F.greatest(F.count(d), F.lit(1)), F.lit(0.0)) * EVIDENCE for d in domains}
+    evidence = {d: F.coalesce(F.sum(d) / F.sqrt(F.greatest(F.count(d) / EVIDENCE, F.lit(1.0))), F.lit(0.0)) + prior[d] for d in domains}
     scored = known.groupBy("k1", "k2", "doc_id").agg(F.count("token").alias("tokens"), *[e.alias(d) for d, e in evidence.items()])
     top = F.greatest(*map(F.col, domains))
     scored = scored.select("k1", "k2", "doc_id", "tokens", *[F.exp(F.col(d) - top).alias(d) for d in domains])
