@@ -10,7 +10,8 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 # Set to "true" to ignore stored progress of resumable fits and start them over.
@@ -85,3 +86,12 @@ def store_table(df, path: str, partition_by: list[str] | None = None):
     writer.parquet(path)
     stored = df.sparkSession.read.parquet(path)
     return stored.select(*df.columns)
+
+
+def rows_digest(rows: DataFrame) -> list[str]:
+    """Row count and hash sum of a table: equal for equal rows in any order, else different.
+
+    Doubles are rounded first, because sums taken in another order differ in their last digits.
+    """
+    columns = [F.round(c, 6) if kind in ("double", "float") else F.col(c) for c, kind in rows.dtypes]
+    return [str(x) for x in rows.agg(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))).first()]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,15 +32,21 @@ class MonthlyTotalsTable:
     def _done_path(self) -> str:
         return f"{self.path}/_months_done"
 
-    def done_months(self) -> set[int]:
+    def _markers(self) -> dict[int, bool]:
+        """Finished months, and whether each has rows."""
         try:
-            rows = self.spark.read.option("recursiveFileLookup", "true").json(self._done_path).collect()
-        except Exception:
-            return set()
-        return {int(r["month"]) for r in rows}
+            rows = self.spark.read.schema("month int, filled boolean").option("recursiveFileLookup", "true").json(self._done_path)
+            return {r["month"]: r["filled"] is not False for r in rows.collect()}
+        except AnalysisException as e:
+            if e.getCondition() == "PATH_NOT_FOUND":
+                return {}
+            raise
+
+    def done_months(self) -> set[int]:
+        return set(self._markers())
 
-    def _mark_done(self, month: int) -> None:
-        doc = json.dumps({"month": month})
+    def _mark_done(self, month: int, filled: bool) -> None:
+        doc = json.dumps({"month": month, "filled": filled})
         self.spark.createDataFrame([(doc,)], "value string").coalesce(1).write.mode("overwrite").text(
             f"{self._done_path}/m{month}"
         )
@@ -54,10 +61,14 @@ class MonthlyTotalsTable:
             .partitionBy(MONTH)
             .parquet(f"{self.path}/data")
         )
-        self._mark_done(month)
+        # Writing no rows replaces no partition, so an emptied month is left out by its marker.
+        self._mark_done(month, not totals.isEmpty())
 
     def read(self) -> DataFrame:
         data = self.spark.read.parquet(f"{self.path}/data")
+        empty = [m for m, filled in self._markers().items() if not filled]
+        if empty:
+            data = data.where(~F.col(MONTH).isin(empty))
         return data.select(
             F.col(MONTH).cast("int"), F.col("shop_id").cast("long"), F.col("item_id").cast("long"),
             F.col("item_cnt_month").cast("double"),
@@ -65,13 +76,18 @@ class MonthlyTotalsTable:
 
 
 def incremental_monthly_totals(spark: SparkSession, data_dir: str, months: list[int] | None = None) -> DataFrame:
-    """Build (or finish building) the monthly totals table month by month and return it."""
+    """Build the monthly totals table month by month and return it.
+
+    Without ``months``, months that an earlier run finished are left as they are; months that
+    are named are always rebuilt.
+    """
     sales = Tables(spark, data_dir).sales
     table = MonthlyTotalsTable(spark, output_path(spark, "incremental", data_key(data_dir), "monthly_totals"))
+    done = set()
     if months is None:
+        done = table.done_months()
         # The month list is one value per month, never a row of sales.
         months = sorted(r[0] for r in sales.select(MONTH).where(F.col(MONTH).isNotNull()).distinct().collect())
-    done = table.done_months()
     for m in months:
         if m not in done:
             table.build_month(sales, m)

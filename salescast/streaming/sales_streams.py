@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +56,12 @@ def read_sales_stream(spark: SparkSession, data_dir: str, max_files_per_trigger:
     )
 
 
+def _check_missing(error: AnalysisException) -> None:
+    """Pass over a log that has no batch yet; raise every other error."""
+    if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        raise error
+
+
 class UpsertLog:
     """A table of per-key rows maintained as one folder per micro-batch."""
 
@@ -69,7 +76,8 @@ class UpsertLog:
         """Each key's row from the latest batch that changed it."""
         try:
             log = spark.read.parquet(self.path)
-        except Exception:
+        except AnalysisException as e:
+            _check_missing(e)
             schema = ", ".join(f"{c} string" for c in columns)
             return spark.createDataFrame([], schema)
         values = [c for c in columns if c not in self.key]
@@ -83,7 +91,8 @@ class AppendLog(UpsertLog):
     def read(self, spark: SparkSession, columns: Sequence[str]) -> DataFrame:
         try:
             return spark.read.parquet(self.path).select(*columns)
-        except Exception:
+        except AnalysisException as e:
+            _check_missing(e)
             return spark.createDataFrame([], ", ".join(f"{c} double" for c in columns))
 
 
