@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,17 +33,14 @@ def workspace_dir(spark: SparkSession) -> str:
     resumable fits.
     """
     sc = spark.sparkContext
-    current = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
-    if not current:
-        if not sc.master.startswith("local"):
+    named = spark.conf.get(CHECKPOINT_CONF, None)
+    if not sc.getCheckpointDir():
+        if not named and not sc.master.startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; point it at shared storage visible to every executor"
             )
-        current = tempfile.mkdtemp(prefix="salescast-")
-        spark.conf.set(CHECKPOINT_CONF, current)
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(current)
-    return current.rstrip("/")
+        sc.setCheckpointDir(named or tempfile.mkdtemp(prefix="salescast-"))
+    return (named or sc.getCheckpointDir()).rstrip("/")
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
@@ -88,6 +88,12 @@ def store_table(df, path: str, partition_by: list[str] | None = None):
     return stored.select(*df.columns)
 
 
+def run_together(*jobs: Callable[[], object]) -> list:
+    """Run independent jobs at the same time, so that small ones share the cluster; results in order."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        return [f.result() for f in [pool.submit(inheritable_thread_target(job)) for job in jobs]]
+
+
 def rows_digest(rows: DataFrame) -> list[str]:
     """Row count and hash sum of a table: equal for equal rows in any order, else different.
 
