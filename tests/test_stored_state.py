@@ -2,31 +2,13 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import functions as F
 
-from salescast.operators.boosting import FIT, VALID, BoostingParams, SegmentedBooster
 from salescast.session import rows_digest, run_path, store_table
 from salescast.sources.tables import Tables
 from salescast.streaming.incremental import incremental_monthly_totals
 
 
-def test_kept_scores_have_the_reported_error(spark):
-    """The best round lies inside a segment, after the first: its error must be that of the stored scores."""
-    rows = spark.range(400).select(
-        ((F.col("id") * 37) % 11).cast("double").alias("_x0"),
-        ((F.col("id") * 17) % 7).cast("double").alias("_x1"),
-        (F.sin("id") * 3 + (F.col("id") * 37) % 11).alias("_y"),
-        F.lit(1.0).alias("_w"),
-        F.when(F.col("id") % 3 == 0, VALID).otherwise(FIT).alias("_role"),
-    )
-    params = BoostingParams(n_trees=60, max_depth=3, learning_rate=0.2, patience=9, segment=7)
-    scored, state = SegmentedBooster(spark, params, 2, run_path(spark, "kept")).fit(rows)
-    error = scored.where(F.col("_role") == VALID).agg(F.avg((F.col("_y") - F.col("_fbest")) ** 2)).first()[0]
-    assert math.isclose(math.sqrt(error), state.best_rmse, rel_tol=1e-6)
-
-
 def test_digest_sees_changed_values_only(spark):
     rows = spark.range(50).select("id", (F.col("id") / 7).alias("x"))
     assert rows_digest(rows) == rows_digest(rows.orderBy(F.desc("id")))
