@@ -48,7 +48,7 @@ class Prepared:
 def prepare(spark: SparkSession, data_dir: str, store: bool = True) -> Prepared:
     """Clean sales, encode shops and items, build and store the training table."""
     t = Tables(spark, data_dir)
-    clean = cleaning.clean_sales(t.sales)
+    clean = cleaning.clean_sales(t.stored_sales)
     shops = encoding.encode_shops(t.shops)
     items = encoding.encode_items(t.items, t.categories)
     training = features.training_features(clean, shops, items)
@@ -63,18 +63,18 @@ def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The cleaned rows are stored as a table for the later stages.
     """
-    clean = cleaning.clean_sales(Tables(spark, data_dir).sales)
+    clean = cleaning.clean_sales(Tables(spark, data_dir).stored_sales)
     return store_table(clean, run_path(spark, "clean_sales"))
 
 
 def impute_price_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaning variant: negative prices take the median positive price of their own item."""
-    return cleaning.clean_sales_by_item(Tables(spark, data_dir).sales).select(*cleaning.SALES_COLUMNS)
+    return cleaning.clean_sales_by_item(Tables(spark, data_dir).stored_sales).select(*cleaning.SALES_COLUMNS)
 
 
 def item_median_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median positive price per item after the outlier filter (the repair's donors)."""
-    kept = cleaning.drop_outliers(Tables(spark, data_dir).sales)
+    kept = cleaning.drop_outliers(Tables(spark, data_dir).stored_sales)
     return cleaning.item_price_medians(kept).select(
         "item_id", "median_price", F.col("n_prices").cast("long")
     )

@@ -119,7 +119,7 @@ def approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_item_median_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median positive price per item after the outlier filter (exact counts)."""
-    kept = cleaning.drop_outliers(Tables(spark, data_dir).sales).where(F.col("item_price") > 0)
+    kept = cleaning.drop_outliers(Tables(spark, data_dir).stored_sales).where(F.col("item_price") > 0)
     med = approx_quantiles(kept, "item_price", [0.5], ["median_price"], by=["item_id"], accuracy=1000)
     return med.select("item_id", "median_price", F.col("n").cast("long").alias("n_prices"))
 
@@ -208,7 +208,7 @@ def stale_requested_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return coverage.classify_coverage(t.requests, cleaning.clean_sales(t.sales))
+    return coverage.classify_coverage(t.requests, cleaning.clean_sales(t.stored_sales))
 
 
 def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,13 +231,13 @@ def coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request with each cleaned sales row of its shop and item (one NULL row if none)."""
     t = Tables(spark, data_dir)
-    return coverage.history_join(t.requests, cleaning.clean_sales(t.sales))
+    return coverage.history_join(t.requests, cleaning.clean_sales(t.stored_sales))
 
 
 def request_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request: history class, stale flag and whether all four model features exist."""
     t = Tables(spark, data_dir)
-    cov = coverage.classify_coverage(t.requests, cleaning.clean_sales(t.sales))
+    cov = coverage.classify_coverage(t.requests, cleaning.clean_sales(t.stored_sales))
     feats = build_request_features(
         t.requests, encoding.encode_shops(t.shops), encoding.encode_items(t.items, t.categories)
     )

@@ -152,6 +152,11 @@ class Tables:
     def sales(self) -> DataFrame:
         return self.read(SALES)
 
+    @property
+    def stored_sales(self) -> DataFrame:
+        """Sales with NaN as stored. NaN sorts above every number, so upper bounds drop it, and reach the scan."""
+        return self.read(SALES, nan_as_null=False)
+
     @property
     def shops(self) -> DataFrame:
         return self.read(SHOPS)

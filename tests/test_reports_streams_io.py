@@ -170,3 +170,10 @@ def test_month_filter_reaches_the_parquet_scan(spark, small):
     lines = cleaning.drop_outliers(Tables(spark, small).sales.where(F.col("date_block_num") == 3))
     plan = lines._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(date_block_num), EqualTo(date_block_num,3)" in plan
+
+
+def test_outlier_bounds_reach_the_parquet_scan(spark, small):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    plan = cleaning.drop_outliers(Tables(spark, small).stored_sales)._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "LessThan(item_cnt_day,1001.0)" in plan and "LessThan(item_price,300000.0)" in plan
