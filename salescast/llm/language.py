@@ -2,9 +2,9 @@
 
 Words are runs of letters in lower case. A word's characters and its end are predicted from
 up to three characters before them, word start included, so a word's log-probability does
-not depend on its neighbours and is worked out once per worker. Counts come from all
-training documents. A model is a sorted array of n-gram hashes per order with a column of
-probabilities per language.
+not depend on its neighbours and is worked out once per worker. Counts come from all training
+documents and are stored as a table of contexts with the characters that follow them. Workers
+hold the most frequent contexts; words with any other context are joined with the table.
 """
 
 from __future__ import annotations
@@ -12,25 +12,30 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType
 
-from salescast.llm.common import crc_fold, read_table, unused_name
+from salescast.llm.common import checkpointed, crc_fold, read_table, unused_name
 
 ORDER = 4
-#: Most frequent n-grams kept over all languages; bounds the model that every worker gets.
-MAX_GRAMS = 1_000_000
-#: Training documents whose scores set the confidence and the rejection limits.
-CALIBRATION_DOCS = 5_000
+#: Most frequent contexts that every worker holds; words with others are scored by a join.
+HELD_CONTEXTS = 100_000
+#: Distinct words joined together, and the least number of groups they are dealt to.
+WORDS_AT_ONCE, LEAST_GROUPS = 10_000, 24
 #: Words a worker counts or remembers before it starts afresh.
 MAX_WORDS = 500_000
+#: Training documents whose scores set the confidence and the rejection limits.
+CALIBRATION_DOCS = 5_000
 #: Standard deviations above a language's usual cross-entropy at which a text is rejected.
 REJECT_SIGMA = 8.0
+#: Factors of the evidence among which the sharpest honest confidence is chosen.
+SHARPNESS = (0.02, 0.05, 0.1, 0.2, 0.5, 1.0)
 UNKNOWN = "und"
 #: Probability of a character that no training text has: one of the assigned code points.
 UNSEEN = 1 / 150_000
@@ -42,7 +47,8 @@ WORD = re.compile(r"[^\W\d_]+")
 #: Texts whose word lists are held at the same time.
 TEXTS_AT_ONCE = 1_000
 RESULT = StructType().add("lang", "string").add("score", "double").add("accepted", "boolean").add("cross_entropy", "double")
-RESULT_SCHEMA = pa.schema({"lang": pa.string(), "score": pa.float64(), "accepted": pa.bool_(), "cross_entropy": pa.float64()})
+SUMS = StructType().add("sums", ArrayType(DoubleType())).add("others", ArrayType(StringType()))
+SUMS_KIND = pa.struct({"sums": pa.list_(pa.float64()), "others": pa.list_(pa.string())})
 
 
 def _codes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -50,11 +56,11 @@ def _codes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     pad = chr(START) * (ORDER - 1)
     text = pad + (chr(END) + pad).join(words) + chr(END)
     lengths = np.fromiter(map(len, words), np.int64, len(words)) + ORDER
-    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32), np.cumsum(lengths) - lengths
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32), np.cumsum(lengths) - lengths
 
 
 def _hashes(codes: np.ndarray) -> list[np.ndarray]:
-    """For each order 1..ORDER, the hash of the n-gram that ends at each position; 0 at order 0."""
+    """For each order 0..ORDER, the hash of the n-gram that ends at each position; 0 at order 0."""
     found = [np.zeros(len(codes), np.uint64)]
     for k, power in enumerate(POWERS):
         own = np.zeros(len(codes), np.uint64)
@@ -72,8 +78,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = np.flatnonzero(codes != START)
         _, first, group = np.unique(_hashes(codes)[ORDER][ends], return_index=True, return_inverse=True)
         n = np.bincount(group, times[ends]).astype(np.int64)
-        texts = [codes[e - ORDER + 1 : e + 1].tobytes() for e in ends[first].tolist()]
-        return pa.record_batch({"lang": pa.array([lang] * len(n)), "gram": pa.array(texts, pa.binary()), "n": n})
+        texts = [codes[e - ORDER + 1 : e + 1].tobytes().decode("utf-32-le") for e in ends[first].tolist()]
+        return pa.record_batch({"lang": pa.array([lang] * len(n)), "gram": pa.array(texts, pa.string()), "n": n})
 
     seen: dict[str, Counter] = {}
     for batch in batches:
@@ -85,188 +91,254 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from (grams(lang, words) for lang, words in seen.items() if words)
 
 
+def _contexts(labelled: DataFrame) -> DataFrame:
+    """Every context of up to three characters with the characters after it (``next``) and their counts.
+
+    Below the longest n-grams, one counts once for each character that comes before it.
+    """
+    grams = labelled.mapInArrow(_count_grams, "lang string, gram string, n long")
+    level = checkpointed(grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    found = None
+    for k in range(ORDER, 0, -1):
+        after = F.struct(F.ascii(F.substring("gram", k, 1)).alias("next"), "n")
+        part = level.groupBy("lang", F.substring("gram", 1, k - 1).alias("context")).agg(F.collect_list(after).alias("after"))
+        found = part if found is None else found.unionByName(part)
+        level = level.groupBy("lang", F.substring("gram", 2, k - 1).alias("gram")).agg(F.count("*").alias("n"))
+    return checkpointed(found.select("lang", "context", F.col("after.next").alias("next"), F.col("after.n").alias("n")))
+
+
+@dataclass
 class LanguageModels:
-    """Kneser-Ney tables of every language, and the limits for confidence and rejection."""
-
-    def __init__(self, counts: pd.DataFrame):
-        self.languages = sorted(counts["lang"].unique())
-        column = counts["lang"].map({x: i for i, x in enumerate(self.languages)}).to_numpy()
-        codes = np.frombuffer(b"".join(counts["gram"]), np.uint32).reshape(-1, ORDER)
-        weight = counts["n"].to_numpy(np.float64)
-        self.tables = []
-        for k in range(ORDER, 0, -1):
-            last = codes[:, -k:]
-            grams = np.zeros(len(last), np.uint64)
-            for j, power in enumerate(POWERS[:k]):
-                grams += (last[:, -1 - j].astype(np.uint64) + np.uint64(1)) * power
-            contexts = (grams - (last[:, -1].astype(np.uint64) + np.uint64(1)) * POWERS[0]) if k > 1 else np.zeros_like(grams)
-            self.tables.append(self._order(grams, contexts, column, weight))
-            # One order down, an n-gram counts once for each character that comes before it.
-            _, once = np.unique(np.stack([grams, column.astype(np.uint64)]), axis=1, return_index=True)
-            if k > 1:
-                codes, column, weight = codes[once], column[once], np.ones(len(once))
-        self.tables.reverse()
-        letters = np.bincount(column[once], minlength=len(self.languages))
-        #: Cross-entropy of letters drawn at random from a language's alphabet.
-        self.random = np.log(np.maximum(letters, 2))
-        self.usual = np.zeros((len(self.languages), 3))
-        self.sharpness = 1.0
-
-    def _order(self, grams, contexts, column, weight) -> tuple[np.ndarray, ...]:
-        n = len(self.languages)
-        keys, at = np.unique(grams, return_inverse=True)
-        tops, under = np.unique(contexts, return_inverse=True)
-        counts = np.bincount(at * n + column, weight, len(keys) * n).reshape(-1, n)
-        above = np.zeros(len(keys), np.int64)
-        above[at] = under
-        once, twice = (counts == 1).sum(0), (counts == 2).sum(0)
-        discount = np.clip(once / np.maximum(once + 2 * twice, 1), 0.1, 0.9)
-        total, kinds = np.zeros((len(tops), n)), np.zeros((len(tops), n))
-        np.add.at(total, above, counts)
-        np.add.at(kinds, above, counts > 0)
-        own = np.maximum(counts - discount, 0) / np.maximum(total[above], 1)
-        return keys, own, tops, np.where(total > 0, discount * kinds / np.maximum(total, 1), 1.0)
-
-    def word_losses(self, words: list[str]) -> np.ndarray:
-        """Negative log-probability of each word (rows) in each language (columns)."""
+    """Counts of every language, and the limits for confidence and rejection."""
+
+    languages: list[str]
+    contexts: DataFrame
+    #: What is taken off each count, by order and language.
+    discounts: np.ndarray
+    #: Cross-entropy of letters drawn at random in each language.
+    random: np.ndarray
+    #: Each language's usual cross-entropy, its spread over texts, and its spread for one character.
+    usual: np.ndarray
+    sharpness: float = 1.0
+
+
+class ContextTables:
+    """Kneser-Ney probabilities from the contexts in ``found``, a sorted array of hashes for each order.
+
+    ``whole`` says that a context which isn't there has never been seen.
+    """
+
+    def __init__(self, found: pa.Table, languages: list[str], discounts: np.ndarray, whole: bool):
+        self.width, self.whole, self.tables = len(languages), whole, []
+        sizes = pc.utf8_length(found["context"])
+        for k in range(1, ORDER + 1):
+            rows = found.filter(pc.equal(sizes, k - 1)).combine_chunks()
+            text = np.frombuffer("".join(rows["context"].to_pylist()).encode("utf-32-le"), np.uint32)
+            before = np.zeros(len(rows), np.uint64)
+            for j in range(k - 1):
+                before += (text[k - 2 - j :: k - 1].astype(np.uint64) + np.uint64(1)) * POWERS[j]
+            lang = pc.index_in(rows["lang"], pa.array(languages, pa.string())).to_numpy()
+            of = np.repeat(np.arange(len(rows)), kinds := pc.list_value_length(rows["next"]).to_numpy())
+            after, n = (pc.list_flatten(rows[x]).to_numpy() for x in ("next", "n"))
+            total, discount = np.bincount(of, n, len(rows)), discounts[k - 1][lang]
+            grams = (before[of] + after.astype(np.uint64) + np.uint64(1)) * POWERS[0]
+            own = self._by_language(grams, lang[of], np.maximum(n - discount[of], 0) / total[of], 0.0)
+            self.tables.append((*own, *self._by_language(before, lang, discount * kinds / total, 1.0)))
+
+    def _by_language(self, hashes: np.ndarray, lang: np.ndarray, values: np.ndarray, otherwise: float) -> tuple[np.ndarray, np.ndarray]:
+        keys, at = np.unique(hashes, return_inverse=True)
+        table = np.full((len(keys), self.width), otherwise)
+        table[at, lang] = values
+        return keys, table
+
+    def losses(self, words: list[str]) -> np.ndarray:
+        """Negative log-probability of each word (rows) in each language, characters predicted, and 1 if all contexts are known."""
         codes, begins = _codes(words)
         ends = np.flatnonzero(codes != START)
         hashes = _hashes(codes)
-        p = np.full((len(ends), len(self.languages)), UNSEEN)
+        p, known = np.full((len(ends), self.width), UNSEEN), np.ones(len(ends), bool)
         for k, (keys, own, tops, rest) in enumerate(self.tables, 1):
-            before = hashes[k - 1][ends - 1] * POWERS[0] if k > 1 else hashes[0][ends]
-            p *= _lookup(tops, rest, before, 1.0)
-            p += _lookup(keys, own, hashes[k][ends], 0.0)
-        return np.add.reduceat(-np.log(p), np.searchsorted(ends, begins), axis=0)
-
-    def entropies(self, texts: list[str | None], memory: WordMemory) -> tuple[np.ndarray, np.ndarray]:
-        """Cross-entropy per character of each text in each language, and characters scored."""
-        memory.trim()
-        rows = [list(map(memory.__getitem__, WORD.findall((t or "").lower()))) for t in texts]
-        losses = memory.losses(self)
-        sums = np.array([losses[r].sum(0) if r else np.zeros(losses.shape[1]) for r in rows]).reshape(len(rows), -1)
-        chars = sums[:, -1]
-        return sums[:, :-1] / np.maximum(chars, 1)[:, None], chars
-
-    def calibrate(self, entropy: np.ndarray, chars: np.ndarray, truth: np.ndarray) -> None:
-        """Take each language's usual cross-entropy and spread, and the sharpest honest confidence."""
-        for i in range(len(self.languages)):
-            if (own := (truth == i) & (chars > 0)).any():
-                off = entropy[own, i] - (middle := np.median(entropy[own, i]))
-                self.usual[i] = middle, off.std(), np.sqrt(np.mean(off**2 * chars[own]))
-        loss = []
-        choices = (0.02, 0.05, 0.1, 0.2, 0.5, 1.0)
-        for self.sharpness in choices:
-            share = self.confidence(entropy, chars)[np.arange(len(truth)), truth]
-            loss.append(-np.log(np.maximum(share, 1e-9)).mean() if len(share) else 0)
-        self.sharpness = choices[int(np.argmin(loss))]
-
-    def confidence(self, entropy: np.ndarray, chars: np.ndarray) -> np.ndarray:
-        weight = np.exp(-self.sharpness * chars[:, None] * (entropy - entropy.min(1, keepdims=True)))
-        return weight / weight.sum(1, keepdims=True)
-
-    def decide(self, texts: list[str | None], memory: WordMemory) -> pd.DataFrame:
-        entropy, chars = self.entropies(texts, memory)
-        best = entropy.argmin(1)
-        lowest, some = entropy.min(1), chars > 0
-        middle, spread, noise = self.usual[best].T
-        off = REJECT_SIGMA * np.maximum(spread, noise / np.sqrt(np.maximum(chars, 1)))
-        limit = middle + np.maximum(off, (self.random[best] - middle) / 2)
-        return pd.DataFrame(
-            {
-                "lang": np.where(some, np.array(self.languages, object)[best], UNKNOWN),
-                "score": np.where(some, self.confidence(entropy, chars).max(1), 0.0),
-                "accepted": some & (lowest <= limit),
-                "cross_entropy": np.where(some, lowest, 0.0),
-            }
-        )
+            factor, there = _lookup(tops, rest, hashes[k - 1][ends - 1] if k > 1 else hashes[0][ends], 1.0)
+            p *= factor
+            p += _lookup(keys, own, hashes[k][ends], 0.0)[0]
+            known &= there | self.whole
+        first = np.searchsorted(ends, begins)
+        return np.column_stack([np.add.reduceat(-np.log(p), first, axis=0), [len(w) + 1 for w in words], np.logical_and.reduceat(known, first)])
+
+
+def _lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, otherwise: float) -> tuple[np.ndarray, np.ndarray]:
+    if not len(keys):
+        return np.full((len(wanted), values.shape[1]), otherwise), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    there = keys[at] == wanted
+    return np.where(there[:, None], values[at], otherwise), there
 
 
 class WordMemory(dict):
     """Row numbers of the words seen so far, and their losses; its size is bounded."""
 
-    def __init__(self):
-        self.new: list[str] = []
-        self.known = None
+    def __init__(self, tables: ContextTables):
+        self.tables, self.new, self.known = tables, [], np.zeros((0, tables.width + 2))
 
     def __missing__(self, word: str) -> int:
         self[word] = row = len(self)
         self.new.append(word)
         return row
 
-    def trim(self) -> None:
+    def sums(self, texts: list[str | None]) -> Iterator[dict]:
+        """Summed losses and characters of each text's words, and the words that the tables can't tell."""
         if len(self) > MAX_WORDS:
             self.clear()
-            self.known = None
-
-    def losses(self, models: LanguageModels) -> np.ndarray:
-        """Losses by language and, last, characters predicted."""
-        parts = [np.zeros((0, len(models.languages) + 1)) if self.known is None else self.known]
-        for k in range(0, len(self.new), 50_000):
-            words = self.new[k : k + 50_000]
-            parts.append(np.column_stack([models.word_losses(words), [len(w) + 1 for w in words]]))
-        self.new = []
-        self.known = np.concatenate(parts) if len(parts) > 1 else parts[0]
-        return self.known
-
-
-def _lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, otherwise: float) -> np.ndarray:
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where((keys[at] == wanted)[:, None], values[at], otherwise)
-
-
-def _entropy_column(models: LanguageModels, text: Column) -> Column:
-    """Cross-entropy of a text in each language, and last the characters scored."""
-
-    @F.arrow_udf(ArrayType(DoubleType()))
+            self.known = self.known[:0]
+        found = [WORD.findall((t or "").lower()) for t in texts]
+        rows = [list(map(self.__getitem__, words)) for words in found]
+        parts = [self.tables.losses(self.new[k : k + 50_000]) for k in range(0, len(self.new), 50_000)]
+        self.known, self.new = np.concatenate([self.known, *parts]) if parts else self.known, []
+        for words, at in zip(found, rows, strict=True):
+            own = self.known[at] if at else self.known[:0]
+            if (told := own[:, -1] > 0).all():
+                yield {"sums": own[:, :-1].sum(0), "others": []}
+            else:
+                yield {"sums": own[told, :-1].sum(0), "others": [words[i] for i in np.flatnonzero(~told)]}
+
+
+def _joined_losses(words: DataFrame, models: LanguageModels) -> DataFrame:
+    """``word`` and ``losses`` by language and, last, the characters predicted, from the stored contexts."""
+    groups = max(LEAST_GROUPS, words.count() // WORDS_AT_ONCE + 1)
+    dealt = words.select(F.pmod(F.xxhash64("word"), F.lit(groups)).alias("part"), "word")
+
+    def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen = set()
+            for part, word in zip(batch["part"].to_pylist(), batch["word"].to_pylist(), strict=True):
+                text = chr(START) * (ORDER - 1) + word
+                seen.update((part, text[i : i + ORDER - 1]) for i in range(len(word) + 1))
+            seen |= {(part, x[k:]) for part, x in seen for k in range(1, ORDER)}
+            yield pa.record_batch({"part": pa.array([x for x, _ in seen], pa.int64()), "context": pa.array([x for _, x in seen], pa.string())})
+
+    contexts = dealt.mapInArrow(needed, "part long, context string").distinct().join(models.contexts, "context")
+    languages, discounts = models.languages, models.discounts
+
+    def score(own: pa.Table, found: pa.Table) -> pa.Table:
+        texts = own["word"].to_pylist()
+        losses = ContextTables(found, languages, discounts, True).losses(texts)[:, :-1] if texts else []
+        return pa.table({"word": pa.array(texts, pa.string()), "losses": pa.array(list(losses), pa.list_(pa.float64()))})
+
+    both = dealt.groupBy("part").cogroup(contexts.groupBy("part"))
+    return both.applyInArrow(score, "word string, losses array<double>")
+
+
+def _with_sums(docs: DataFrame, models: LanguageModels, column: str, held: int) -> DataFrame:
+    """``docs`` with ``column``: losses of ``text`` by language and, last, the characters predicted."""
+    frequent = models.contexts.groupBy("context").agg(F.sum(F.aggregate("n", F.lit(0).cast("long"), lambda a, b: a + b)).alias("total"))
+    whole = frequent.count() <= held
+    if whole:
+        found = models.contexts
+    else:
+        found = models.contexts.join(frequent.orderBy(F.desc("total"), "context").limit(held), "context", "left_semi")
+    tables = ContextTables(found.select("lang", "context", "next", "n").toArrow(), models.languages, models.discounts, whole)
+    shared = docs.sparkSession.sparkContext.broadcast(tables)
+
+    @F.arrow_udf(SUMS)
     def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        memory = WordMemory()
+        memory = WordMemory(shared.value)
         for texts in batches:
-            rows = [np.column_stack(models.entropies(part, memory)) for part in _parts(texts)]
-            yield pa.array([x.tolist() for part in rows for x in part], pa.list_(pa.float64()))
-
-    return of(text)
-
-
-def _parts(texts: pa.Array) -> Iterator[list[str | None]]:
-    for k in range(0, len(texts), TEXTS_AT_ONCE):
-        yield texts.slice(k, TEXTS_AT_ONCE).to_pylist()
+            parts = [texts.slice(k, TEXTS_AT_ONCE).to_pylist() for k in range(0, len(texts), TEXTS_AT_ONCE)]
+            yield pa.array([x for part in parts for x in memory.sums(part)], SUMS_KIND)
+
+    if whole:
+        return docs.withColumn(column, of("text")["sums"])
+    k1, k2, more = (unused_name(docs, x) for x in ("k1", "k2", "more"))
+    keyed = docs.withColumns({k1: F.xxhash64("text"), k2: F.hash("text")})
+    # Copies of a text have the same rows, which count once.
+    pairs = checkpointed(keyed.select(k1, k2, F.posexplode(of("text")["others"]).alias("at", "word")).distinct())
+    losses = _joined_losses(pairs.select("word").distinct(), models)
+    sums = [F.sum(F.col("losses")[i]) for i in range(len(models.languages) + 1)]
+    joined = checkpointed(pairs.join(losses, "word").groupBy(k1, k2).agg(F.array(*sums).alias(more)))
+    summed = keyed.join(joined, [k1, k2], "left").withColumn(column, of("text")["sums"])
+    both = F.when(F.col(more).isNull(), F.col(column)).otherwise(F.zip_with(column, more, lambda a, b: a + b))
+    return summed.withColumn(column, both).select(*docs.columns, column)
+
+
+def _calibrate(texts: DataFrame, models: LanguageModels, held: int) -> None:
+    """Take each language's usual cross-entropy and spread from all its distinct texts, and the confidence."""
+    scored = _with_sums(texts, models, "sums", held)
+    scored = scored.select("lang", F.xxhash64("text").alias("k1"), F.hash("text").alias("k2"), "sums")
+    chars, n = F.col("sums")[len(models.languages)], len(models.languages)
+    own = F.col("sums")[F.array_position(F.array(*map(F.lit, models.languages)), F.col("lang")).cast("int") - 1]
+    least = F.array_min(F.slice("sums", 1, n))
+    rows = scored.where(chars > 0).select("lang", chars.alias("c"), own.alias("own"), least.alias("least"), F.slice("sums", 1, n).alias("all"))
+    e = F.col("own") / F.col("c")
+
+    def surprise(s: float) -> Column:
+        shares = F.aggregate("all", F.lit(0.0), lambda t, x: t + F.exp((F.col("least") - x) * s))
+        return F.sum(F.least((F.col("own") - F.col("least")) * s + F.log(shares), F.lit(20.0)))
+
+    found = rows.groupBy("lang").agg(
+        F.percentile_approx(e, 0.5, 10_000).alias("middle"),
+        F.stddev_pop(e).alias("spread"),
+        F.avg(F.col("own") * e).alias("squares"),
+        F.avg("own").alias("own"),
+        F.avg("c").alias("chars"),
+        *[surprise(s).alias(f"s{i}") for i, s in enumerate(SHARPNESS)],
+    )
+    loss = np.zeros(len(SHARPNESS))
+    for r in found.collect():
+        noise = r["squares"] - 2 * r["middle"] * r["own"] + r["middle"] ** 2 * r["chars"]
+        models.usual[models.languages.index(r["lang"])] = r["middle"], r["spread"], np.sqrt(max(noise, 0.0))
+        loss += [r[f"s{i}"] for i in range(len(SHARPNESS))]
+    models.sharpness = SHARPNESS[int(np.argmin(loss))]
 
 
-def train(labelled: DataFrame) -> LanguageModels:
+def train(labelled: DataFrame, held: int = HELD_CONTEXTS) -> LanguageModels:
     """Models of the languages in ``labelled`` (``text, lang``); rows without a language don't count."""
     labelled = labelled.where("lang is not null").select("lang", "text")
-    counts = labelled.mapInArrow(_count_grams, "lang string, gram binary, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    counts = counts.orderBy(F.desc("n"), "lang", "gram").limit(MAX_GRAMS).toPandas()
-    if counts.empty:
+    contexts = _contexts(labelled)
+    kinds = contexts.groupBy("lang", F.length("context").alias("k")).agg(
+        F.sum(F.size(F.filter("n", lambda x: x == 1))).alias("n1"), F.sum(F.size(F.filter("n", lambda x: x == 2))).alias("n2")
+    )
+    kinds = kinds.collect()
+    if not kinds:
         raise ValueError("no labelled text has a letter")
-    models = LanguageModels(counts)
-    sample = labelled.select("lang", "text", F.xxhash64("text", "lang").alias("h")).orderBy("h").limit(CALIBRATION_DOCS)
-    scored = sample.select("lang", _entropy_column(models, F.col("text")).alias("e")).toPandas()
-    scored = scored[scored["lang"].isin(models.languages)]
-    values = np.array(scored["e"].tolist())
-    models.calibrate(values[:, :-1], values[:, -1], scored["lang"].map(models.languages.index).to_numpy(int))
+    languages = sorted({r["lang"] for r in kinds})
+    discounts = np.zeros((ORDER, len(languages)))
+    for r in kinds:
+        discounts[r["k"], languages.index(r["lang"])] = np.clip(r["n1"] / max(r["n1"] + 2 * r["n2"], 1), 0.1, 0.9)
+    letters = contexts.where(F.length("context") == ORDER - 1).select("lang", F.explode(F.arrays_zip("next", "n")).alias("x"))
+    letters = letters.groupBy("lang", "x.next").agg(F.sum("x.n").alias("n")).groupBy("lang")
+    entropy = letters.agg(F.log(F.greatest(F.count("*"), F.lit(2))).alias("h")).collect()
+    random = np.array([r["h"] for r in sorted(entropy, key=lambda r: r["lang"])])
+    models = LanguageModels(languages, contexts, discounts, random, np.zeros((len(languages), 3)))
+    _calibrate(labelled.orderBy(F.xxhash64("text", "lang")).limit(CALIBRATION_DOCS), models, held)
     return models
 
 
-def identify(docs: DataFrame, models: LanguageModels, column: str = "language") -> DataFrame:
+def identify(docs: DataFrame, models: LanguageModels, column: str = "language", held: int = HELD_CONTEXTS) -> DataFrame:
     """``docs`` with a struct ``column``: lang, score, accepted and cross_entropy of ``text``.
 
     ``score`` is the confidence in the language, from 0 to 1. A text is accepted unless its
-    cross-entropy lies far above what is usual for its language and nearer to that of random letters. Null texts and texts
-    without a letter get ``und``, score 0, and are not accepted.
+    cross-entropy lies far above what is usual for its language and nearer to that of letters
+    drawn at random. Null texts and texts without a letter get ``und``, score 0, and
+    are not accepted.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    languages, random, usual, sharpness = models.languages, models.random, models.usual, models.sharpness
 
     @F.arrow_udf(RESULT)
-    def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        memory = WordMemory()
-        for texts in batches:
-            parts = [shared.value.decide(part, memory) for part in _parts(texts)]
-            found = pd.concat(parts) if parts else shared.value.decide([], memory)
-            yield pa.RecordBatch.from_pandas(found, RESULT_SCHEMA, preserve_index=False).to_struct_array()
+    def decide(sums: pa.Array) -> pa.Array:
+        values = pc.list_flatten(sums).to_numpy(zero_copy_only=False).reshape(-1, len(languages) + 1)
+        losses, chars = values[:, :-1], values[:, -1]
+        best, lowest, some = losses.argmin(1), losses.min(1), chars > 0
+        share = 1 / np.exp(-sharpness * (losses - lowest[:, None])).sum(1)
+        entropy = lowest / np.maximum(chars, 1)
+        middle, spread, noise = usual[best].T
+        off = REJECT_SIGMA * np.maximum(spread, noise / np.sqrt(np.maximum(chars, 1)))
+        limit = middle + np.maximum(off, (random[best] - middle) / 2)
+        names = np.where(some, np.array(languages, object)[best], UNKNOWN)
+        found = [pa.array(names, pa.string()), np.where(some, share, 0.0), some & (entropy <= limit), np.where(some, entropy, 0.0)]
+        return pa.StructArray.from_arrays([pa.array(x) for x in found], RESULT.names)
 
-    return docs.withColumn(column, of("text"))
+    sums = unused_name(docs, "sums")
+    return _with_sums(docs, models, sums, held).withColumn(column, decide(sums)).drop(sums)
 
 
 def _training_rows(documents: DataFrame) -> DataFrame:

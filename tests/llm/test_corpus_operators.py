@@ -173,6 +173,21 @@ def test_languages_are_told_apart(spark):
     assert found[90].lang == found[91].lang == "und" and not any(found[i].accepted for i in (90, 91, 92))
 
 
+def test_language_counts_are_whole_however_little_is_held(spark):
+    """Words with contexts that workers don't hold are scored by a join, to the same result."""
+    texts = [(x, lang) for lang, words in (("en", ENGLISH), ("de", GERMAN)) for x in sentences(words, 30, len(lang + words))]
+    models = language.train(spark.createDataFrame(texts, "text string, lang string"), held=40)
+    grams = {(lang, ("\1\1\1" + w + "\2")[i : i + 4]) for x, lang in texts for w in x.split() for i in range(len(w) + 1)}
+    stored = models.contexts.where("length(context) = 3").collect()
+    assert {(r.lang, r.context + chr(c)) for r in stored for c in r.next} == grams
+    docs = spark.createDataFrame([*ODD, *enumerate(sentences(GERMAN + " zebra", 20, 5), 10)], DOCS)
+    few, all_held = (
+        sorted(language.identify(docs, models, "r", n).select("doc_id", "text", "r.*").collect(), key=str) for n in (40, 10_000)
+    )
+    assert [r[:3] + r[4:5] for r in few] == [r[:3] + r[4:5] for r in all_held]
+    assert [r.cross_entropy for r in few] == pytest.approx([r.cross_entropy for r in all_held])
+
+
 def test_toxic_texts_are_found(spark):
     # "zorgish" and "blarf" stand for insults.
     clean, insults = sentences(ENGLISH, 120, 9), ("zorgish", "blarfing", "blarfed")
