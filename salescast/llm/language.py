@@ -115,7 +115,7 @@ class LanguageModels:
     contexts: DataFrame
     #: What is taken off each count, by order and language.
     discounts: np.ndarray
-    #: Cross-entropy of letters drawn at random in each language.
+    #: Cross-entropy of letters drawn by their frequency in each language.
     random: np.ndarray
     #: Each language's usual cross-entropy, its spread over texts, and its spread for one character.
     usual: np.ndarray
@@ -306,7 +306,7 @@ def train(labelled: DataFrame, held: int = HELD_CONTEXTS) -> LanguageModels:
         discounts[r["k"], languages.index(r["lang"])] = np.clip(r["n1"] / max(r["n1"] + 2 * r["n2"], 1), 0.1, 0.9)
     letters = contexts.where(F.length("context") == ORDER - 1).select("lang", F.explode(F.arrays_zip("next", "n")).alias("x"))
     letters = letters.groupBy("lang", "x.next").agg(F.sum("x.n").alias("n")).groupBy("lang")
-    entropy = letters.agg(F.log(F.greatest(F.count("*"), F.lit(2))).alias("h")).collect()
+    entropy = letters.agg((F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")).alias("h")).collect()
     random = np.array([r["h"] for r in sorted(entropy, key=lambda r: r["lang"])])
     models = LanguageModels(languages, contexts, discounts, random, np.zeros((len(languages), 3)))
     _calibrate(labelled.orderBy(F.xxhash64("text", "lang")).limit(CALIBRATION_DOCS), models, held)
@@ -318,7 +318,7 @@ def identify(docs: DataFrame, models: LanguageModels, column: str = "language",
 
     ``score`` is the confidence in the language, from 0 to 1. A text is accepted unless its
     cross-entropy lies far above what is usual for its language and nearer to that of letters
-    drawn at random. Null texts and texts without a letter get ``und``, score 0, and
+    drawn by their frequency. Null texts and texts without a letter get ``und``, score 0, and
     are not accepted.
     """
     languages, random, usual, sharpness = models.languages, models.random, models.usual, models.sharpness

@@ -188,6 +188,14 @@ def test_language_counts_are_whole_however_little_is_held(spark):
     assert [r.cross_entropy for r in few] == pytest.approx([r.cross_entropy for r in all_held])
 
 
+def test_stray_letters_do_not_raise_the_rejection_limit(spark):
+    texts = [(x, "en") for x in sentences(ENGLISH, 80, 3)]
+    # Made up for the test: single foreign letters, as they turn up in a large corpus.
+    stray = [(f"the old {chr(0x4E00 + i)} garden", "en") for i in range(400)]
+    plain, mixed = (language.train(spark.createDataFrame(rows, "text string, lang string")) for rows in (texts, texts * 20 + stray))
+    assert mixed.random[0] < plain.random[0] + 0.3
+
+
 def test_toxic_texts_are_found(spark):
     # "zorgish" and "blarf" stand for insults.
     clean, insults = sentences(ENGLISH, 120, 9), ("zorgish", "blarfing", "blarfed")
