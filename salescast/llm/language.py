@@ -30,8 +30,6 @@ HELD_CONTEXTS = 100_000
 WORDS_AT_ONCE, LEAST_GROUPS = 10_000, 24
 #: Words a worker counts or remembers before it starts afresh.
 MAX_WORDS = 500_000
-#: Training documents whose scores set the confidence and the rejection limits.
-CALIBRATION_DOCS = 5_000
 #: Standard deviations above a language's usual cross-entropy at which a text is rejected.
 REJECT_SIGMA = 8.0
 #: Factors of the evidence among which the sharpest honest confidence is chosen.
@@ -263,7 +261,7 @@ def _with_sums(docs: DataFrame, models: LanguageModels, column: str, held: int)
 def _calibrate(texts: DataFrame, models: LanguageModels, held: int) -> None:
     """Take each language's usual cross-entropy and spread from all its distinct texts, and the confidence."""
     scored = _with_sums(texts, models, "sums", held)
-    scored = scored.select("lang", F.xxhash64("text").alias("k1"), F.hash("text").alias("k2"), "sums")
+    scored = scored.select("lang", F.xxhash64("text").alias("k1"), F.hash("text").alias("k2"), "sums").dropDuplicates(["lang", "k1", "k2"])
     chars, n = F.col("sums")[len(models.languages)], len(models.languages)
     own = F.col("sums")[F.array_position(F.array(*map(F.lit, models.languages)), F.col("lang")).cast("int") - 1]
     least = F.array_min(F.slice("sums", 1, n))
@@ -309,7 +307,7 @@ def train(labelled: DataFrame, held: int = HELD_CONTEXTS) -> LanguageModels:
     entropy = letters.agg((F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")).alias("h")).collect()
     random = np.array([r["h"] for r in sorted(entropy, key=lambda r: r["lang"])])
     models = LanguageModels(languages, contexts, discounts, random, np.zeros((len(languages), 3)))
-    _calibrate(labelled.orderBy(F.xxhash64("text", "lang")).limit(CALIBRATION_DOCS), models, held)
+    _calibrate(labelled, models, held)
     return models
 
 

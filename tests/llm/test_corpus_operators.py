@@ -196,6 +196,13 @@ def test_stray_letters_do_not_raise_the_rejection_limit(spark):
     assert mixed.random[0] < plain.random[0] + 0.3
 
 
+def test_every_language_has_its_own_limits(spark):
+    """A large group of copies in one language leaves the others' usual cross-entropy as it is."""
+    texts = [(x, "de") for x in sentences(GERMAN, 5, 3)] + [(sentences(ENGLISH, 1, 4)[0], "en")] * 6_000
+    models = language.train(spark.createDataFrame(texts, "text string, lang string"))
+    assert models.languages == ["de", "en"] and (models.usual[:, 0] > 0).all()
+
+
 def test_toxic_texts_are_found(spark):
     # "zorgish" and "blarf" stand for insults.
     clean, insults = sentences(ENGLISH, 120, 9), ("zorgish", "blarfing", "blarfed")
