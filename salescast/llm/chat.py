@@ -1,8 +1,8 @@
 """Training windows over conversations, within a token budget.
 
 Running sums of turn tokens cut a conversation into turn-aligned spans. Every window holds
-one span's new turns, after the conversation's system turn and the last turns of the span
-before. Repeated turns carry no loss, so each assistant text is learned exactly once.
+one span's new turns, after the conversation's system turn and the turns just before. A
+conversation within the budget is one window. Repeated turns carry no loss, so each assistant text is learned exactly once.
 
 A turn is written as ``<|turn|>role<|text|>text<|end|>``. Control strings inside roles and
 texts are broken up with a backslash, which reading undoes.
@@ -62,12 +62,25 @@ def _placed_turns(conversations: DataFrame, budget: int) -> DataFrame:
     span = F.floor(F.col("space") / 2)
     turns = turns.withColumn("at", at).withColumn("cell", F.floor(F.col("at") / span)).withColumn("line", (F.col("cell") + 1) * span)
     long = F.col("tokens") > F.col("space") / 4
-    alone = (long & (F.col("at") + F.col("tokens") > F.col("line"))).cast("int")
-    turns = turns.withColumn("window", 2 * F.col("cell") + alone)
+    fits = F.col("total") <= budget
+    alone = (~fits & long & (F.col("at") + F.col("tokens") > F.col("line"))).cast("int")
+    turns = turns.withColumn("window", F.when(fits, 0).otherwise(2 * F.col("cell") + alone))
+    # A turn with a window of its own follows what fits of the turns before it; they start in its cell or the one before.
+    room = F.least(F.floor(F.col("space") / 4), F.greatest(F.col("space") - F.col("tokens"), F.lit(0)))
+    lone = turns.where(F.col("window") % 2 == 1).select(
+        F.col("conv_id").alias("lone_conv"),
+        F.explode(F.array("cell", F.col("cell") - 1)).alias("near"),
+        F.col("at").alias("until"),
+        (F.col("at") - room).alias("since"),
+        F.col("window").alias("lone_window"),
+    )
+    before = (F.col("at") >= F.col("since")) & (F.col("at") < F.col("until"))
+    turns = turns.join(lone, F.col("conv_id").eqNullSafe(F.col("lone_conv")) & (F.col("cell") == F.col("near")) & before, "left")
     recent = ~long & (F.col("at") >= F.col("line") - F.floor(F.col("space") / 4))
     last = 2 * F.floor(F.col("total") / span) + 1
     kept = (F.col("role") == "system") & F.col("turn").eqNullSafe(F.col("system_turn")) & (F.col("window") < last)
-    again = F.when(kept, F.sequence(F.col("window") + 1, last)).when(recent, F.array(2 * F.col("cell") + 2))
+    next_ones = F.array(F.when(recent, 2 * F.col("cell") + 2), F.col("lone_window"))
+    again = F.when(fits, None).when(kept, F.sequence(F.col("window") + 1, last)).otherwise(F.array_compact(next_ones))
     return turns.withColumn("again", F.coalesce(again, F.array().cast("array<bigint>")))
 
 

@@ -149,6 +149,19 @@ def test_windows_hold_every_turn_once_within_budget(spark):
     assert max(len(re.findall(r"[^\W_]+|[^\w\s]", marks.sub("", r.formatted.replace("\\", "")))) for r in first) <= 400 + 40
 
 
+def test_long_answers_follow_their_questions(spark):
+    """Made-up turns: a conversation within the budget stays whole, and a long answer's window starts with its question."""
+    short = [(1, 0, "user", "why " * 16), (1, 1, "assistant", "so " * 1_096)]
+    long = [(2, 0, "user", "first " * 900), (2, 1, "user", "why " * 16), (2, 2, "assistant", "so " * 1_096), (2, 3, "user", "thanks")]
+    edge = [(3, 0, "user", "first " * 1_000), (3, 1, "user", "why " * 30), (3, 2, "assistant", "so " * 1_500)]
+    turns = spark.createDataFrame(short + long + edge, "conv_id long, turn long, role string, text string")
+    windows = chat.training_windows(turns).collect()
+    assert len([w for w in windows if w.conv_id == 1]) == 1
+    answers = [w for w in windows if "so so" in w.formatted]
+    assert sorted(w.conv_id for w in answers) == [1, 2, 3] and all("why why" in w.formatted for w in answers)
+    assert all(len(re.findall(r"\b(?:first|why|so|thanks)\b", w.formatted)) <= 2_048 for w in windows)
+
+
 def test_similar_vectors_match_brute_force(spark):
     random_ = np.random.default_rng(6)
     base = random_.standard_normal((40, 16))
