@@ -3,7 +3,7 @@
 A token is a word, or its stem (its first letters) where the word itself tells nothing, so
 that compounds and inflected forms of a toxic word count. A token's score is its log-odds
 between toxic and other training texts under a Dirichlet prior from both together, less a
-fixed cost per word; tokens without a significant difference, and repetitions, only cost. A linear scan lists every maximal segment, and segments whose score
+fixed cost per word; tokens without a significant difference, and repetitions within a short distance, only cost. A linear scan lists every maximal segment, and segments whose score
 is unlikely for a clean text of that length under an extreme-value law are toxic passages.
 A logistic curve turns their joint evidence into a probability.
 """
@@ -35,6 +35,8 @@ STEMS = (6, 5, 4)
 MAX_VOCABULARY = 100_000
 #: What each word of a passage costs.
 WORD_COST = 0.25
+#: Words after which a repeated word scores again.
+REPEAT_DISTANCE = 30
 #: Chance of a segment in a clean text of the same length below which it is reported.
 MAX_CHANCE = 0.01
 #: Words whose scores a worker remembers.
@@ -113,7 +115,11 @@ class ToxicityModel:
     def segments(self, text: str | None) -> tuple[list[tuple[float, int, int]], int]:
         words = WORD.findall((text or "").lower())
         scores = np.fromiter(map(self.weights.__getitem__, words), np.float64, len(words)) - WORD_COST
-        at = sorted({words[i]: i for i in reversed(np.flatnonzero(scores > 0).tolist())}.values())
+        at, last = [], {}
+        for i in np.flatnonzero(scores > 0).tolist():
+            if i - last.get(words[i], -REPEAT_DISTANCE) >= REPEAT_DISTANCE:
+                last[words[i]] = i
+                at.append(i)
         return maximal_segments(at, scores[at].tolist(), WORD_COST), len(words)
 
     def evidence(self, score: float, n_words: int) -> float:

@@ -227,6 +227,16 @@ def test_toxic_texts_are_found(spark):
     assert [score[i] >= 0.5 for i in range(42)] == [True] * 20 + [False] * 22
 
 
+def test_passages_of_words_seen_before_are_found():
+    """A dense passage counts though each of its words occurred earlier; a word said over and over counts once."""
+    bad = ["vile", "nasty", "rotten", "filthy"]
+    model = toxicity.ToxicityModel(toxicity.WordScores(dict.fromkeys(bad, 2.0)))
+    text = " ".join(" ".join([w] + ["calm"] * 40) for w in bad) + " " + " ".join(bad)
+    segments, _ = model.segments(text)
+    assert max(segments) == (4 * (2.0 - toxicity.WORD_COST), 164, 167)
+    assert len(model.segments("vile " * 20)[0]) == 1
+
+
 def test_segments_match_recursive_definition():
     def plain(scores, at=0):
         best = max(((sum(scores[i:j]), i - j, -i, i, j) for i in range(len(scores)) for j in range(i + 1, len(scores) + 1)), default=(0,))
