@@ -30,12 +30,12 @@ PART_OF_LONGER = 50
 #: Phrases returned for each language.
 BEST = 2_000
 UNKNOWN = "und"
-#: Windows that a task's trie holds; first words with this many get a container of their own.
-TRIE_SIZE, BURST_AT = 1_000_000, 5_000
+#: Windows and words that a task's tries hold; first words with so many windows get a container of their own.
+TRIE_SIZE, BURST_AT = 2_000_000, 5_000
 #: Bytes of text that are counted together.
 BLOCK = 1 << 20
-#: Distinct words that a task numbers before it starts afresh, and the bits of a number in a key.
-MAX_WORDS, BITS = 1_000_000, 21
+#: Bits of a word's number in a key.
+BITS = 21
 #: Bytes of text for which one group of prefixes is made.
 TEXT_PER_GROUP = 4 << 20
 #: Makes A-Z lower case, ends of pieces line breaks, and tabs spaces.
@@ -103,9 +103,9 @@ class PhraseTrie:
             until = len(text) if until < 0 else until
             self._count(text[at:until])
             at = until
-            if self._held() > self.size or len(self.numbers) > MAX_WORDS:
+            if self._held() + len(self.numbers) > self.size:
                 self._burst()
-                yield from self._spill(groups, len(self.numbers) > MAX_WORDS)
+                yield from self._spill(groups, len(self.numbers) > self.size // 2)
         if last:
             yield from self._spill(groups, True)
 
@@ -190,7 +190,9 @@ def phrase_counts(documents: DataFrame, trie_size: int = TRIE_SIZE, burst_at: in
         tries: defaultdict[str, PhraseTrie] = defaultdict(lambda: PhraseTrie(trie_size, burst_at))
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary()), strict=True):
-                tries[lang].add(text.as_py() or b"")
+                trie = tries[lang]
+                trie.size = trie_size // len(tries)
+                trie.add(text.as_py() or b"")
                 yield from runs(lang, False)
         for lang in tries:
             yield from runs(lang, True)

@@ -42,8 +42,8 @@ START, END = 1, 2
 BASE = 0x9E3779B97F4A7C15
 POWERS = [np.uint64(pow(BASE, k, 1 << 64)) for k in range(1, ORDER + 1)]
 WORD = re.compile(r"[^\W\d_]+")
-#: Texts whose word lists are held at the same time.
-TEXTS_AT_ONCE = 1_000
+#: Texts whose word lists are held at the same time, and words scored at the same time.
+TEXTS_AT_ONCE, SCORED_AT_ONCE = 1_000, 5_000
 RESULT = StructType().add("lang", "string").add("score", "double").add("accepted", "boolean").add("cross_entropy", "double")
 SUMS = StructType().add("sums", ArrayType(DoubleType())).add("others", ArrayType(StringType()))
 SUMS_KIND = pa.struct({"sums": pa.list_(pa.float64()), "others": pa.list_(pa.string())})
@@ -80,12 +80,17 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.record_batch({"lang": pa.array([lang] * len(n)), "gram": pa.array(texts, pa.string()), "n": n})
 
     seen: dict[str, Counter] = {}
+    held = 0
     for batch in batches:
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"], strict=True):
             words = seen.setdefault(lang, Counter())
+            held -= len(words)
             words.update(WORD.findall((text.as_py() or "").lower()))
-            if len(words) > MAX_WORDS:
-                yield grams(lang, seen.pop(lang))
+            held += len(words)
+            if held > MAX_WORDS:
+                largest = max(seen, key=lambda x: len(seen[x]))
+                held -= len(seen[largest])
+                yield grams(largest, seen.pop(largest))
     yield from (grams(lang, words) for lang, words in seen.items() if words)
 
 
@@ -161,7 +166,10 @@ class ContextTables:
             p += _lookup(keys, own, hashes[k][ends], 0.0)[0]
             known &= there | self.whole
         first = np.searchsorted(ends, begins)
-        return np.column_stack([np.add.reduceat(-np.log(p), first, axis=0), [len(w) + 1 for w in words], np.logical_and.reduceat(known, first)])
+        found = np.column_stack([np.add.reduceat(-np.log(p), first, axis=0), [len(w) + 1 for w in words], np.logical_and.reduceat(known, first)])
+        # Signs such as fractions and raised digits pass for letters in patterns; alone, they tell nothing.
+        found[[not w.isalpha() and not any(map(str.isalpha, w)) for w in words]] = [0] * (self.width + 1) + [1]
+        return found
 
 
 def _lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, otherwise: float) -> tuple[np.ndarray, np.ndarray]:
@@ -190,7 +198,7 @@ class WordMemory(dict):
             self.known = self.known[:0]
         found = [WORD.findall((t or "").lower()) for t in texts]
         rows = [list(map(self.__getitem__, words)) for words in found]
-        parts = [self.tables.losses(self.new[k : k + 50_000]) for k in range(0, len(self.new), 50_000)]
+        parts = [self.tables.losses(self.new[k : k + SCORED_AT_ONCE]) for k in range(0, len(self.new), SCORED_AT_ONCE)]
         self.known, self.new = np.concatenate([self.known, *parts]) if parts else self.known, []
         for words, at in zip(found, rows, strict=True):
             own = self.known[at] if at else self.known[:0]
@@ -289,7 +297,10 @@ def _calibrate(texts: DataFrame, models: LanguageModels, held: int) -> None:
 
 
 def train(labelled: DataFrame, held: int = HELD_CONTEXTS) -> LanguageModels:
-    """Models of the languages in ``labelled`` (``text, lang``); rows without a language don't count."""
+    """Models of the languages in ``labelled`` (``text, lang``); rows without a language don't count.
+
+    Without any labelled text that has a letter, there are no languages, and every text is unknown.
+    """
     labelled = labelled.where("lang is not null").select("lang", "text")
     contexts = _contexts(labelled)
     kinds = contexts.groupBy("lang", F.length("context").alias("k")).agg(
@@ -297,7 +308,7 @@ def train(labelled: DataFrame, held: int = HELD_CONTEXTS) -> LanguageModels:
     )
     kinds = kinds.collect()
     if not kinds:
-        raise ValueError("no labelled text has a letter")
+        return LanguageModels([], contexts, np.zeros((ORDER, 0)), np.zeros(0), np.zeros((0, 3)))
     languages = sorted({r["lang"] for r in kinds})
     discounts = np.zeros((ORDER, len(languages)))
     for r in kinds:
@@ -317,9 +328,12 @@ def identify(docs: DataFrame, models: LanguageModels, column: str = "language",
     ``score`` is the confidence in the language, from 0 to 1. A text is accepted unless its
     cross-entropy lies far above what is usual for its language and nearer to that of letters
     drawn by their frequency. Null texts and texts without a letter get ``und``, score 0, and
-    are not accepted.
+    are not accepted; signs such as fractions are no letters.
     """
     languages, random, usual, sharpness = models.languages, models.random, models.usual, models.sharpness
+    if not languages:
+        unknown = [F.lit(x).alias(name) for name, x in zip(RESULT.names, (UNKNOWN, 0.0, False, 0.0), strict=True)]
+        return docs.withColumn(column, F.struct(*unknown))
 
     @F.arrow_udf(RESULT)
     def decide(sums: pa.Array) -> pa.Array:

@@ -291,3 +291,12 @@ def test_pipeline_takes_odd_and_empty_tables(spark, odd, tmp_path):
         assert stage(spark, docs, odd).columns == docs.columns
         assert stage(spark, docs.limit(0), odd).count() == 0
     assert corpus_pipeline.STAGES[-1][1](spark, docs.limit(0), odd).count() == 0
+
+
+def test_languages_of_signs_and_without_labels(spark):
+    labelled = spark.createDataFrame([(x, "en") for x in sentences(ENGLISH, 30, 1)] + [(x, "de") for x in sentences(GERMAN, 30, 2)], "text string, lang string")
+    docs = spark.createDataFrame([(1, "½ ② x²"), (2, "½ ²³ ③"), (3, ENGLISH), (4, None)], DOCS)
+    found = {r.doc_id: r.r for r in language.identify(docs, language.train(labelled), "r").collect()}
+    assert (found[2].lang, found[2].accepted) == ("und", False) and found[3].lang == "en" and found[1].lang != "und"
+    for nothing in (labelled.limit(0), labelled.selectExpr("'12' AS text", "lang")):
+        assert {tuple(r.r) for r in language.identify(docs, language.train(nothing), "r").collect()} == {("und", 0.0, False, 0.0)}
