@@ -1,13 +1,9 @@
-"""Contiguous, unshuffled cross-validation folds over a total order.
+"""Contiguous, unshuffled blocks of a total order: cross-validation folds and pieces shared by several fits.
 
-The position of each row in the order is found without a single-partition window: a
-distributed sort range-partitions the rows, each row takes its index inside its sorted
-partition, and a table with one count per partition gives each partition its starting
-position. That table has as many rows as there are partitions, so it is broadcast.
-
-The numbered rows are checkpointed to the shared checkpoint folder before they are
-counted, so the counts and the rows they are added to come from one materialization
-(and a lost executor cannot renumber anything).
+Rows are never sorted as a whole. The keys at the few positions where blocks begin are found by
+distributed selection: counts by the first column tell which of its values holds a position, then
+only the rows with that value are counted by the next column, and so on. A row's block then
+follows from comparing its key with those keys, in a plain column expression.
 """
 
 from __future__ import annotations
@@ -17,51 +13,51 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescast.session import workspace_dir
 
-_ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its lower 33 bits
+def keys_at(df: DataFrame, order_by: Sequence[str], positions: Sequence[int]) -> list[tuple]:
+    """Keys of the rows at the 0-based ``positions``, which lie inside the table, in order.
+
+    ``order_by`` is a total order without nulls. A column's values among rows that agree in the
+    columns before it are ranked in one task, as counts, so the first columns should be coarse.
+    """
+    if not positions:
+        return []
+    begin, prefix = F.col("_end") - F.col("_n"), []
+    ask = [F.struct(F.lit(p).cast("long").alias("position"), F.lit(p).cast("long").alias("at")) for p in sorted(set(positions))]
+    asked = None
+    for column in order_by:
+        rows = df if asked is None else df.join(F.broadcast(asked.select(*prefix)), prefix, "left_semi")
+        counts = rows.groupBy(*prefix, column).agg(F.count("*").alias("_n"))
+        counts = counts.withColumn("_end", F.sum("_n").over(Window.partitionBy(*prefix).orderBy(column)))
+        counts = counts.withColumn("_asked", F.array(*ask)) if asked is None else counts.join(F.broadcast(asked), prefix)
+        here = F.filter("_asked", lambda a: (a["at"] >= begin) & (a["at"] < F.col("_end")))
+        prefix = [*prefix, column]
+        asked = counts.select(*prefix, F.transform(here, lambda a: F.struct(a["position"], (a["at"] - begin).alias("at"))).alias("_asked"))
+        asked = asked.where(F.size("_asked") > 0)
+    found = asked.select(F.explode("_asked.position").alias("_position"), *order_by).orderBy("_position")
+    return [tuple(r)[1:] for r in found.collect()]
 
 
-def global_positions(df: DataFrame, order_by: Sequence[str], out: str = "position") -> DataFrame:
-    """Add ``out``: the 0-based position of each row under ``order_by`` (a total order)."""
-    workspace_dir(df.sparkSession)
-    numbered = (
-        df.orderBy(*order_by)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_pc"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "_part", F.coalesce(F.sum("_pc").over(before), F.lit(0)).alias("_offset")
-    )
-    local = F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), _ROW_BITS)
-    return (
-        numbered.join(F.broadcast(offsets), "_part")
-        .withColumn(out, F.col("_offset") + local)
-        .drop("_part", "_mid", "_offset")
-    )
+def block_of(df: DataFrame, order_by: Sequence[str], begins: Sequence[tuple]) -> Column:
+    """Number of the block that a row of ``df`` is in: how many of the keys in ``begins`` aren't after its own."""
+    key = F.struct(*order_by)
+    block = F.lit(0)
+    for begin in begins:
+        limit = F.struct(*[F.lit(v).cast(df.schema[c].dataType).alias(c) for c, v in zip(order_by, begin, strict=True)])
+        block = block + (key >= limit).cast("int")
+    return block
 
 
-def fold_of(position: Column, n: Column, k: int) -> Column:
-    """Fold of a 0-based position: the first n mod k folds hold one row more than the rest."""
-    q = F.floor(n / F.lit(k)).cast("long")
-    r = (n - q * F.lit(k)).cast("long")
-    big = r * (q + 1)
-    safe_q = F.greatest(q, F.lit(1))
-    return F.when(position < big, F.floor(position / (q + 1))).otherwise(
-        r + F.floor((position - big) / safe_q)
-    ).cast("int")
+def fold_starts(n: int, k: int) -> list[int]:
+    """Positions at which ``k`` folds of ``n`` rows begin; the first n mod k folds hold one row more."""
+    return [i * (n // k) + min(i, n % k) for i in range(k)]
 
 
-def assign_folds(
-    df: DataFrame, order_by: Sequence[str], k: int = 5, out: str = "fold"
-) -> DataFrame:
+def assign_folds(df: DataFrame, order_by: Sequence[str], k: int = 5, out: str = "fold") -> DataFrame:
     """Add ``out`` (0..k-1): contiguous blocks of the total order, sizes differing by at most one."""
-    positioned = global_positions(df, order_by, "_pos")
-    n = positioned.agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
-    return positioned.withColumn(out, fold_of(F.col("_pos"), n, k)).drop("_pos")
+    n = df.count()
+    begins = keys_at(df, order_by, [p for p in fold_starts(n, k)[1:] if p < n])
+    return df.withColumn(out, block_of(df, order_by, begins))
 
 
 # Reference SQL (DuckDB) that numbers rows in one window; fine for a test, not for scale.

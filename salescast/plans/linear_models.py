@@ -8,6 +8,8 @@ forecasting every request is a narrow map inside whole-stage codegen.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +17,9 @@ from pyspark.sql import types as T
 
 from salescast.functions.numeric import linear_combination
 from salescast.operators import linear
-from salescast.operators.aggregates import KEY
+from salescast.operators.aggregates import KEY, MONTH
 from salescast.operators.features import FEATURES, LABEL, VALID_MONTH
-from salescast.operators.folds import assign_folds, fold_sql
+from salescast.operators.folds import assign_folds, block_of, fold_sql, fold_starts, keys_at
 from salescast.plans.preparation import TRAINING_FEATURES_SQL, Prepared, forecast_path, prepare
 from salescast.sources.publish import attach_predictions, publish
 
@@ -110,7 +112,11 @@ def elastic_net_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chosen_fits(p: Prepared) -> dict[str, linear.LinearFit]:
     """Ridge, lasso and elastic net refitted on all rows at their cross-validated settings."""
-    folds = fold_moments(p)
+    return best_fits(fold_moments(p))
+
+
+def best_fits(folds: dict[object, linear.Moments]) -> dict[str, linear.LinearFit]:
+    """The three linear models with settings chosen over ``folds``, refitted on all of them."""
     total = linear.Moments.merge(list(folds.values()))
     ridge = _chosen(linear.cv_ridge(folds))
     lasso = _chosen(linear.cv_elastic_net(folds, linear.ALPHAS, [1.0]))
@@ -203,6 +209,54 @@ def ridge_holdout_evaluation(spark: SparkSession, data_dir: str, alpha: float =
     return spark.createDataFrame(out, HOLDOUT_SCHEMA)
 
 
+BACKTEST_MONTHS = range(VALID_MONTH - 11, VALID_MONTH + 1)
+BACKTEST_SCHEMA = T.StructType([T.StructField("date_block_num", T.IntegerType()), *HOLDOUT_SCHEMA.fields])
+
+
+def backtest(rows: DataFrame, months: Sequence[int] = BACKTEST_MONTHS) -> list[tuple[int, str, int, float]]:
+    """``(month, model, n, rmse)`` of the linear models and the mean, each fitted on earlier months only.
+
+    The fits of all months share the order of their rows, so their folds and the scored months cut
+    it into a few pieces. One aggregation gives the moments of every piece; each fit, held-out score
+    and penalty search merges those it covers. A month without rows, or without any before it, is
+    left out.
+    """
+    sizes = {r[MONTH]: r["count"] for r in rows.groupBy(MONTH).count().collect()}
+    before = {m: sum(n for x, n in sizes.items() if x < m) for m in months}
+    months = [m for m in months if before[m] and m in sizes]
+    cuts = {p for m in months for p in (*fold_starts(before[m], FOLDS), before[m], before[m] + sizes[m])}
+    cuts = sorted(p for p in cuts if 0 < p < sum(sizes.values()))
+    pieces = rows.withColumn("piece", block_of(rows, KEY, keys_at(rows, KEY, cuts)))
+    moments = linear.moments_by_group(pieces, FEATURES, LABEL, "piece")
+
+    def between(start: int, end: int) -> linear.Moments:
+        return linear.Moments.merge([moments[i] for i, p in enumerate([0, *cuts]) if start <= p < end])
+
+    found = []
+    for m in months:
+        begins = [*fold_starts(before[m], FOLDS), before[m]]
+        folds = {i: between(a, b) for i, (a, b) in enumerate(zip(begins, begins[1:])) if a < b}
+        held, total = between(before[m], before[m] + sizes[m]), between(0, before[m])
+        fits = best_fits(folds) | {"train_mean": linear.LinearFit(float(total.mean[-1]), np.zeros(len(FEATURES)))}
+        found += [(m, model, sizes[m], float(np.sqrt(fit.heldout_mse(held)))) for model, fit in fits.items()]
+    return found
+
+
+def last_month_errors(rows: DataFrame, months: Sequence[int] = BACKTEST_MONTHS) -> DataFrame:
+    """Error by month of repeating the pair's units of the month before, 0 where it has no row there."""
+    last = rows.select((F.col(MONTH) + 1).alias(MONTH), "shop_id", "item_id", F.col(LABEL).alias("last"))
+    error = F.col(LABEL) - F.coalesce("last", F.lit(0.0))
+    both = rows.where(F.col(MONTH).isin(list(months))).join(last, KEY, "left")
+    return both.groupBy(MONTH).agg(F.lit("last_month").alias("model"), F.count("*").alias("n"), F.sqrt(F.avg(error * error)).alias("rmse"))
+
+
+def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each linear model and two simple forecasts would have done in each of the last twelve months."""
+    rows = prepare(spark, data_dir).fitting_rows
+    found = spark.createDataFrame(backtest(rows), BACKTEST_SCHEMA)
+    return found.unionByName(last_month_errors(rows).join(found.select(MONTH).distinct(), MONTH, "left_semi"))
+
+
 # Reference SQL (DuckDB) for the fold assignment: one window over the ordered rows.
 ASSIGN_CV_FOLDS_SQL = fold_sql(
     f"SELECT * FROM ({TRAINING_FEATURES_SQL}) WHERE "
