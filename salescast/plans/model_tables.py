@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescast.operators import cleaning, encoding
-from salescast.operators.aggregates import KEY, MONTH
+from salescast.operators.aggregates import KEY, MONTH, monthly_totals
 from salescast.operators.features import FORECAST_MONTH, LABEL
-from salescast.plans.preparation import TRAINING_FEATURES_SQL, prepare
-from salescast.session import run_path, store_table
+from salescast.plans.boosted_models import early_stopping_forecast
+from salescast.plans.preparation import TRAINING_FEATURES_SQL, data_key, prepare
+from salescast.session import output_path, run_path, store_table
 from salescast.sources.tables import CATEGORIES, FEATURE_TABLE_SCHEMA, ITEMS, REQUESTS, SALES, SHOPS, TEMPLATE, Tables
 
 # Columns and the tables that must hold their values.
@@ -43,16 +44,29 @@ def unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zero_filled_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of a shop and an item that traded in a month, with 0 units where the pair has no line."""
-    totals = prepare(spark, data_dir).training.select(*KEY, LABEL)
+    sales = cleaning.clean_sales(Tables(spark, data_dir).stored_sales)
+    totals = store_table(monthly_totals(sales).select(*KEY, LABEL), run_path(spark, "monthly_totals"))
     pairs = totals.select(MONTH, "shop_id").distinct().join(totals.select(MONTH, "item_id").distinct(), MONTH)
     return pairs.join(totals, KEY, "left").select(
         *KEY, F.coalesce(LABEL, F.lit(0.0)).alias(LABEL), F.col(LABEL).isNotNull().alias("sold")
     )
 
 
+def feature_table_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the feature table built from ``data_dir`` is stored."""
+    return output_path(spark, "feature_table", data_key(data_dir))
+
+
+def forecast_from_built_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The early-stopped forecast, from the feature table that :func:`feature_table_build` stored last."""
+    features = spark.read.schema(FEATURE_TABLE_SCHEMA).parquet(feature_table_path(spark, data_dir))
+    return early_stopping_forecast(spark, data_dir, features)
+
+
 def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly feature table (stored): observed rows, and the requested pairs for the month to forecast.
 
+    It replaces the one stored before; :func:`forecast_from_built_features` forecasts from it.
     Lags and past prices come from windows over months, so no row sees its own or a later month.
     """
     p = prepare(spark, data_dir)
@@ -83,7 +97,7 @@ def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(p.items.select("item_id", "item_category_id", "type_code", "subtype_code"), "item_id", "left")
     )
     columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in FEATURE_TABLE_SCHEMA.fields]
-    return store_table(built.select(*columns), run_path(spark, "feature_table"))
+    return store_table(built.select(*columns), feature_table_path(spark, data_dir))
 
 
 # Reference SQL (DuckDB, over views named after the input tables).
