@@ -96,9 +96,12 @@ def _confirmed(spans: DataFrame) -> DataFrame:
         "k2",
         F.col("kind").alias("part"),
         F.col("start").alias("at"),
+        F.col("end").alias("until"),
         F.explode(F.array(place - 1, place, place + 1)).alias("bin"),
     )
-    near = weak.join(parts, ["k1", "k2", "bin"]).where(F.abs(F.col("start") - F.col("at")) <= SCOPE)
+    # A part of a candidate, such as a path of an address, doesn't confirm it.
+    apart = (F.col("until") <= F.col("start")) | (F.col("at") >= F.col("end"))
+    near = weak.join(parts, ["k1", "k2", "bin"]).where(apart & (F.abs(F.col("start") - F.col("at")) <= SCOPE))
     has = {k: F.max(F.col("part") == KINDS.index(k)) for k in ("access", "identifier", "endpoint")}
     return (
         near.groupBy("k1", "k2", "kind", "i", "start", "end")

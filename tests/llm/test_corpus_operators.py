@@ -253,8 +253,8 @@ def test_segments_match_recursive_definition():
 
 
 def test_rates_meet_the_targets(spark):
-    rows = [(i, i, i, 10 + i % 7, (i % 5) / 5, 1 - (i % 5) / 5) for i in range(300)]
-    shares = spark.createDataFrame(rows, "k1 long, k2 int, doc_id long, tokens long, a double, b double")
+    rows = [(i, i, i, 1, 10 + i % 7, (i % 5) / 5, 1 - (i % 5) / 5) for i in range(300)]
+    shares = spark.createDataFrame(rows, "k1 long, k2 int, doc_id long, n_rows long, tokens long, a double, b double")
     rated = shares.withColumn("rate", mixing.fit_rates(shares, {"a": 3, "b": 1})).collect()
     total = sum(r.tokens for r in rated)
     assert sum(r.rate * r.tokens * r.a for r in rated) == pytest.approx(0.75 * total, rel=1e-3)

@@ -10,7 +10,7 @@ from heapq import heappop, heappush
 import numpy as np
 import pytest
 
-from salescast.llm import collocations, quality, turn_repair
+from salescast.llm import collocations, mixing, quality, secrets, turn_repair
 
 DOCS = "doc_id long, lang string, text string"
 TURNS = "conv_id long, turn long, role string, text string"
@@ -178,3 +178,36 @@ def test_full_tries_spill_every_window():
                 counts[r["start"], r["next"]] += r["n"]
         totals.append(counts)
     assert totals[0] == totals[1] and sum(n for (_, after), n in totals[0].items() if after is None) == 18_000
+
+
+def test_rates_match_direct_least_squares(spark):
+    # Made-up posteriors of two domains; the targets leave every rate above zero.
+    rows = [(i, 1 + i % 2, 10 + i, (i % 10) / 10 + 0.05, 0.95 - (i % 10) / 10) for i in range(40)]
+    posteriors = spark.createDataFrame(rows, "doc_id long, n_rows long, tokens long, a double, b double")
+    rates = [r.rate for r in posteriors.withColumn("rate", mixing.fit_rates(posteriors, {"a": 0.6, "b": 0.4})).orderBy("doc_id").collect()]
+    n, p = np.array([r[1] * r[2] for r in rows], float), np.array([r[3:] for r in rows])
+    multipliers = np.linalg.solve((p * n[:, None]).T @ p, p.T @ n - n.sum() * np.array([0.6, 0.4]))
+    assert rates == pytest.approx((1 - p @ multipliers).tolist(), abs=2e-3) and min(rates) > 0
+
+
+def test_rare_domains_keep_their_tokens_and_copies_change_nothing(spark):
+    # Made-up labels: one text in 300 is toxic, and says so.
+    labelled = [(prose("en", 40, i), "good") for i in range(3000)] + [(prose("en", 40, 5000 + i) + " you idiot clown", "toxic") for i in range(15)]
+    docs = [(1, prose("en", 50, 9)), (2, prose("en", 50, 9) + " idiot clown"), (3, None), (2, prose("en", 50, 9) + " idiot clown")]
+    labelled = spark.createDataFrame(labelled, "text string, domain string")
+
+    def toxic(rows):
+        found = mixing.domain_posteriors(spark.createDataFrame(rows, "doc_id long, text string"), labelled, ["good", "poor", "toxic"])
+        return {r.doc_id: (r.tokens, r.toxic) for r in found.collect()}
+
+    found = toxic(docs)
+    assert found[1][1] < 0.02 and found[2][1] > 0.5 and found[3][0] == 0
+    assert toxic(docs[:3]) == found
+
+
+def test_addresses_confirm_no_part_of_themselves(spark):
+    # Made-up credentials: an address beside a user name, and a bare key with both of its parts nearby.
+    texts = ["docs at https://Example2.org/path/to/page user=admin", "user=admin https://example.org wJalrXUtnFEMI/K7MDENG/bPxRfiCYzEXAMPLEKEY"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    first, second = (r.text for r in secrets.redact_secrets(docs).orderBy("doc_id").collect())
+    assert first == texts[0] and second == "user=admin https://example.org <secret>"
