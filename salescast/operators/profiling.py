@@ -9,11 +9,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salescast.operators.quantiles import approx_quantiles, quantiles_from_ranks, ranked_histogram
+from salescast.operators.quantiles import quantiles_from_ranks, ranked_histogram
+from salescast.operators.summaries import monthly_summaries
 
 FLOAT_TYPES = (T.FloatType, T.DoubleType)
 
@@ -149,21 +150,53 @@ def box_stats_from_quartiles(hist: DataFrame, quartiles: DataFrame, by: Sequence
     )
 
 
-def box_stats(long: DataFrame, by: Sequence[str] = ("stage", "column_name"), approximate: bool = False) -> DataFrame:
+def box_stats(long: DataFrame, by: Sequence[str] = ("stage", "column_name")) -> DataFrame:
     """Quartiles, whiskers (furthest values within 1.5 IQR) and outlier counts per group."""
     by = list(by)
     probs, names = [0.25, 0.5, 0.75], ["q1", "median", "q3"]
     hist = long.where(F.col("value").isNotNull()).groupBy(*by, "value").agg(
         F.count(F.lit(1)).alias("_cnt")
     )
-    if approximate:
-        quartiles = approx_quantiles(long, "value", probs, names, by)
-    else:
-        ranked = ranked_histogram(long, "value", by)
-        quartiles = quantiles_from_ranks(ranked, "value", probs, names, by)
+    ranked = ranked_histogram(long, "value", by)
+    quartiles = quantiles_from_ranks(ranked, "value", probs, names, by)
     return box_stats_from_quartiles(hist, quartiles.drop("n"), by)
 
 
+#: Size of a quantile sketch: ranks are off by less than half a percent of the values.
+QUANTILE_SKETCH = 800
+BOX = "stage string, column_name string, q1 double, median double, q3 double, lower_whisker double, upper_whisker double, outlier_count long"
+
+
+def approx_box_stats(lines: DataFrame, columns: Sequence[str], kept: Column, path: str, whis: float = 1.5) -> DataFrame:
+    """Box statistics of ``columns`` over all lines (``raw``) and over the ``kept`` ones (``filtered``).
+
+    Quartiles come from quantile sketches per month, stored at ``path``, which merge into those of any
+    period. Given them, one pass over the lines finds the whiskers and counts the outliers exactly;
+    nothing is grouped by value.
+    """
+    kept = F.coalesce(kept, F.lit(False))
+    parts = {f"{part}_{c}": F.when(kept if part == "kept" else ~kept, F.col(c).cast("double")) for c in columns for part in ("kept", "other")}
+    months = monthly_summaries(lines, path, {name: F.kll_sketch_agg_double(x, QUANTILE_SKETCH) for name, x in parts.items()})
+    stages = {"raw": ("kept", "other"), "filtered": ("kept",)}
+    boxes = [(stage, c) for stage in stages for c in columns]
+    shares = F.array(*map(F.lit, (0.25, 0.5, 0.75)))
+    sketches = months.select(F.explode(F.array(*[
+        F.struct(F.lit(stage).alias("stage"), F.lit(c).alias("name"), F.col(f"{part}_{c}").alias("sketch"))
+        for stage, c in boxes for part in stages[stage]
+    ])).alias("s")).select("s.*").where(F.kll_sketch_get_n_double("sketch") > 0)
+    merged = sketches.groupBy("stage", "name").agg(F.kll_merge_agg_double("sketch", QUANTILE_SKETCH).alias("sketch"))
+    quartiles = {(r[0], r[1]): r[2] for r in merged.select("stage", "name", F.kll_sketch_get_quantile_double("sketch", shares)).collect()}
+    aggregates = []
+    for stage, c in quartiles:
+        q1, _, q3 = quartiles[stage, c]
+        low, high = q1 - whis * (q3 - q1), q3 + whis * (q3 - q1)
+        v = F.when(kept | F.lit(stage == "raw"), F.col(c).cast("double"))
+        aggregates += [F.min(F.when(v >= low, v)), F.max(F.when(v <= high, v)), F.count_if((v < low) | (v > high))]
+    found = list(lines.agg(*aggregates).first()) if aggregates else []
+    rows = [(*box, *q, *found[3 * i : 3 * i + 3]) for i, (box, q) in enumerate(quartiles.items())]
+    return lines.sparkSession.createDataFrame(rows, BOX)
+
+
 # At most this many distinct missing-value patterns are merged on the driver; beyond it
 # the correlations are computed with per-pair masks instead.
 MAX_NULL_PATTERNS = 4096

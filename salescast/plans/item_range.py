@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.operators.aggregates import MONTH
+from salescast.operators.summaries import monthly_summaries
 from salescast.plans.preparation import data_key
 from salescast.session import output_path
 from salescast.sources.tables import Tables
@@ -14,34 +14,16 @@ from salescast.sources.tables import Tables
 #: Base-two logarithm of the hashes that a month's sketch keeps: exact up to 65,000 items, then
 #: within half a percent of both months' items together.
 SKETCH_SIZE = 16
-SUMMARY = f"{MONTH} int, n_lines long, items binary"
 
 
-def update_summaries(sales: DataFrame, path: str) -> DataFrame:
-    """One row for every month of ``sales``: its number of lines and a theta sketch of its items, stored at ``path``.
-
-    Lines are only ever added, so a month whose number of lines is as stored is left as it is;
-    to count them, only the month column is read.
-    """
-    spark = sales.sparkSession
-    now = {r[MONTH]: r["count"] for r in sales.where(F.col(MONTH).isNotNull()).groupBy(MONTH).count().collect()}
-    try:
-        stored = {r[MONTH]: r["n_lines"] for r in spark.read.schema(SUMMARY).parquet(path).select(MONTH, "n_lines").collect()}
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        stored = {}
-    changed = [m for m, n in now.items() if stored.get(m) != n]
-    if changed:
-        months = sales.where(F.col(MONTH).isin(changed)).groupBy(MONTH)
-        built = months.agg(F.count("*").alias("n_lines"), F.theta_sketch_agg("item_id", SKETCH_SIZE).alias("items"))
-        built.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(path)
-    return spark.read.schema(SUMMARY).parquet(path).where(F.col(MONTH).isin(list(now)))
+def item_sketches(sales: DataFrame, path: str) -> DataFrame:
+    """A theta sketch of the ``items`` sold in each month, stored at ``path``."""
+    return monthly_summaries(sales, path, {"items": F.theta_sketch_agg("item_id", SKETCH_SIZE)})
 
 
 def item_range_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many items any two months share, and how many only the earlier or the later one has."""
-    months = update_summaries(Tables(spark, data_dir).sales, output_path(spark, "item_summaries", data_key(data_dir)))
+    months = item_sketches(Tables(spark, data_dir).sales, output_path(spark, "item_summaries", data_key(data_dir)))
     a, b = (months.select(F.col(MONTH).alias(f"month_{x}"), F.col("items").alias(x)) for x in "ab")
 
     def about(sketch: Column) -> Column:

@@ -113,8 +113,9 @@ def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As :func:`box_stats` with sketch-based quartiles for tables too large for exact ranks."""
-    return profiling.box_stats(_box_input(spark, data_dir), approximate=True)
+    """As :func:`box_stats`, with quartiles from stored monthly sketches, for tables too large for exact ranks."""
+    path = output_path(spark, "quantile_sketches", data_key(data_dir))
+    return profiling.approx_box_stats(Tables(spark, data_dir).sales, ["item_cnt_day", "item_price"], cleaning.outlier_filter(), path)
 
 
 def approx_item_median_price(spark: SparkSession, data_dir: str) -> DataFrame:

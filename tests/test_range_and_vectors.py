@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from salescast.operators import boosting
+from salescast.operators import boosting, profiling
 from salescast.operators.aggregates import KEY
 from salescast.operators.boosting import SegmentedBooster
 from salescast.plans import boosted_models, item_range, model_tables
@@ -29,7 +29,7 @@ def test_sketches_of_many_items_stay_within_bounds(spark):
     # Made-up lines: 200,000 items in month 0, the upper half and 100,000 new ones in month 1.
     sales = spark.range(400_000).select((F.col("id") >= 200_000).cast("int").alias("date_block_num"), "id")
     sales = sales.select("date_block_num", F.when(F.col("id") < 200_000, F.col("id")).otherwise(F.col("id") - 100_000).alias("item_id"))
-    months = item_range.update_summaries(sales, run_path(spark, "sketches"))
+    months = item_range.item_sketches(sales, run_path(spark, "sketches"))
     a, b = (months.where(F.col("date_block_num") == m).select(F.col("items").alias(x)) for m, x in ((0, "a"), (1, "b")))
     both = a.crossJoin(b).select(F.theta_sketch_estimate(F.theta_intersection("a", "b"))).first()[0]
     assert abs(both - 100_000) < 0.02 * 300_000
@@ -37,10 +37,10 @@ def test_sketches_of_many_items_stay_within_bounds(spark):
 
 def test_only_new_months_are_summarised(spark, small):
     path, sales = run_path(spark, "summaries"), Tables(spark, small).sales
-    item_range.update_summaries(sales.where("date_block_num < 5"), path)
+    item_range.item_sketches(sales.where("date_block_num < 5"), path)
     # Earlier months' items are hidden now; only the month column may be read again.
     hidden = F.when(F.col("date_block_num") < 5, F.raise_error(F.lit("read again"))).otherwise(F.col("item_id")).cast("long")
-    months = item_range.update_summaries(sales.where("date_block_num < 7").withColumn("item_id", hidden), path)
+    months = item_range.item_sketches(sales.where("date_block_num < 7").withColumn("item_id", hidden), path)
     assert sorted(r.date_block_num for r in months.collect()) == list(range(7))
 
 
@@ -116,3 +116,15 @@ def test_forecast_reads_the_feature_table_built_from_raw_data(spark, small, monk
     asked = {r.ID for r in t.requests.join(built.where("date_block_num = 34"), ["shop_id", "item_id"], "left_semi").collect()}
     assert found.keys() == {r.ID for r in t.template.collect()}
     assert all((v is not None) == (i in asked) and (v is None or 0 <= v <= 20) for i, v in found.items())
+
+
+def test_sketched_box_statistics_of_few_values(spark):
+    # Made-up lines of two months; one has no quantity, and one isn't kept.
+    rows = [(0, float(i), 1.0) for i in range(9)] + [(1, 1000.0, 1.0), (1, None, 1.0), (1, 4.0, 9.0)]
+    lines = spark.createDataFrame(rows, "date_block_num int, x double, price double")
+    path, kept = run_path(spark, "quantiles"), F.col("price") < 5
+    found = {(r.stage, r.column_name): tuple(r)[2:] for r in profiling.approx_box_stats(lines, ["x"], kept, path).collect()}
+    exact = profiling.box_stats(profiling.long_values(lines, ["x"], "raw").unionByName(profiling.long_values(lines.where(kept), ["x"], "filtered")))
+    for r in exact.collect():
+        assert found[r.stage, r.column_name][3:] == tuple(r)[5:]
+    assert profiling.approx_box_stats(lines.limit(0), ["x"], kept, run_path(spark, "no_quantiles")).count() == 0
