@@ -22,6 +22,8 @@ TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 #: Where a control string starts: this template's own, and those of other common templates.
 CONTROL = r"([<\[])(?=\|(?:turn|text|end)\|>|/?s>|/?INST\]|</?SYS>>)"
 TOKEN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]"
+#: Bytes of text that are at least one token, for scripts that write words without spaces.
+BYTES_PER_TOKEN = 6
 
 
 def escape(text: Column) -> Column:
@@ -37,7 +39,8 @@ def _placed_turns(conversations: DataFrame, budget: int) -> DataFrame:
     turns = conversations.select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
     )
-    turns = turns.withColumn("tokens", F.regexp_count("text", F.lit(TOKEN)) + 4)
+    least = F.ceil(F.octet_length("text") / BYTES_PER_TOKEN)
+    turns = turns.withColumn("tokens", F.greatest(F.regexp_count("text", F.lit(TOKEN)), least) + 4)
     turns = turns.withColumn("part", F.floor(F.coalesce("turn", F.lit(-1)) / TURNS_AT_ONCE))
     system = F.col("role") == "system"
     parts = turns.groupBy("conv_id", "part").agg(

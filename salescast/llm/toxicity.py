@@ -66,6 +66,7 @@ def maximal_segments(at: list[int], scores: list[float], cost: float) -> list[tu
     word costs ``cost``. Segments are disjoint and none can be joined or extended for more.
     """
     found: list[tuple[float, float, int, int]] = []  # sum before, sum after, first, last
+    lower: list[int] = []  # for each, the nearest earlier one with a lower sum before, so that no search is walked twice
     total, last = 0.0, -1
     for i, score in zip(at, scores, strict=True):
         total -= cost * (i - last - 1)
@@ -73,12 +74,13 @@ def maximal_segments(at: list[int], scores: list[float], cost: float) -> list[tu
         while True:
             k = len(found) - 1
             while k >= 0 and found[k][0] >= before:
-                k -= 1
+                k = lower[k]
             if k < 0 or found[k][1] >= total:
                 found.append((before, total, first, i))
+                lower.append(k)
                 break
             before, _, first, _ = found[k]
-            del found[k:]
+            del found[k:], lower[k:]
     return [(after - before, first, end) for before, after, first, end in found]
 
 

@@ -10,7 +10,7 @@ from heapq import heappop, heappush
 import numpy as np
 import pytest
 
-from salescast.llm import collocations, mixing, quality, secrets, turn_repair
+from salescast.llm import chat, collocations, mixing, quality, secrets, toxicity, turn_repair
 
 DOCS = "doc_id long, lang string, text string"
 TURNS = "conv_id long, turn long, role string, text string"
@@ -211,3 +211,34 @@ def test_addresses_confirm_no_part_of_themselves(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     first, second = (r.text for r in secrets.redact_secrets(docs).orderBy("doc_id").collect())
     assert first == texts[0] and second == "user=admin https://example.org <secret>"
+
+
+def test_long_words_fill_windows(spark):
+    # Made-up turns in a script without spaces.
+    turns = [(1, i, "user" if i % 2 == 0 else "assistant", "语" * 50_000) for i in range(2)]
+    assert chat.training_windows(spark.createDataFrame(turns, TURNS)).count() == 2
+
+
+def plain_segments(at, scores, cost):
+    """The best segment, then the best ones of what is left on either side."""
+    values = [-cost] * (max(at) + 1) if at else []
+    for i, s in zip(at, scores, strict=True):
+        values[i] = s
+
+    def best(low, high):
+        sums = [(sum(values[i:j]), -(j - i), i, j) for i in range(low, high) for j in range(i + 1, high + 1)]
+        total, _, i, j = max(sums, default=(0, 0, 0, 0))
+        return [*best(low, i), (total, i, j - 1), *best(j, high)] if total > 0 else []
+
+    return best(0, len(values))
+
+
+def test_segments_match_plain_search_and_take_linear_time():
+    pick = random.Random(8)
+    for _ in range(150):
+        at = sorted(pick.sample(range(24), pick.randint(0, 12)))
+        scores = [pick.randint(1, 9) + pick.random() for _ in at]
+        found = toxicity.maximal_segments(at, scores, 2.0)
+        assert [x[1:] for x in found] == [x[1:] for x in plain_segments(at, scores, 2.0)]
+    many = [i * 40 for i in range(200_000)]
+    assert len(toxicity.maximal_segments(many, [1.0] * len(many), 0.25)) == len(many)
