@@ -34,11 +34,6 @@ def drop_outliers(
     return sales.where(outlier_filter(max_quantity, max_price))
 
 
-def drop_incomplete(df: DataFrame) -> DataFrame:
-    """Drop rows with any missing value."""
-    return df.na.drop("any")
-
-
 def replace_where(df: DataFrame, column: str, predicate: Column, value: Column) -> DataFrame:
     """Overwrite ``column`` with ``value`` on rows matching ``predicate``."""
     return df.withColumn(column, F.when(predicate, value).otherwise(F.col(column)))

@@ -11,15 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescast.operators.joins import flag_membership, sized_broadcast
+from salescast.operators.joins import flag_membership, sized_broadcast, spread_join
 
 PAIR_SEEN = "pair_seen"
 ITEM_ONLY = "item_only"
 NO_DATA = "no_data"
 COVERAGE_CLASSES = [PAIR_SEEN, ITEM_ONLY, NO_DATA]
 PAIR = ["shop_id", "item_id"]
-# Requests are broadcast into the history join when they have at most this many rows.
-REQUEST_BROADCAST_ROWS = 5_000_000
 
 
 def complete(df: DataFrame):
@@ -55,24 +53,14 @@ def coverage_counts(coverage: DataFrame) -> DataFrame:
 def history_join(requests: DataFrame, clean_sales: DataFrame) -> DataFrame:
     """Each request with every matching cleaned sales row; one NULL row when none match.
 
-    Written as an inner join plus the unmatched requests rather than a left outer join:
-    the inner join can broadcast the requests (or let adaptive execution split a hot
-    shop-item key), which an outer join on the preserved side could not.
+    Sales of pairs that nobody asks for go before the shuffle, where the pairs asked for are few
+    enough to broadcast; the lines of a hot pair are dealt to many tasks.
     """
     req = requests.select("ID", *PAIR)
-    sales = clean_sales.select(*PAIR, "date", "date_block_num", "item_price", "item_cnt_day")
-    matched = sales.join(sized_broadcast(req, REQUEST_BROADCAST_ROWS), PAIR, "inner")
-    unmatched = req.join(sales.select(*PAIR).distinct(), PAIR, "left_anti")
-    unmatched = unmatched.select(
-        "ID",
-        *PAIR,
-        F.lit(None).cast("string").alias("date"),
-        F.lit(None).cast("int").alias("date_block_num"),
-        F.lit(None).cast("double").alias("item_price"),
-        F.lit(None).cast("double").alias("item_cnt_day"),
-    )
-    cols = ["ID", *PAIR, "date", "date_block_num", "item_price", "item_cnt_day"]
-    return matched.select(*cols).unionByName(unmatched.select(*cols))
+    lines = clean_sales.select(*PAIR, "date", "date_block_num", "item_price", "item_cnt_day")
+    wanted = lines.join(sized_broadcast(req.select(*PAIR).distinct()), PAIR, "left_semi")
+    found = spread_join(req, wanted, PAIR, "left")
+    return found.select("ID", *PAIR, "date", "date_block_num", "item_price", "item_cnt_day")
 
 
 def readiness(coverage: DataFrame, stale: DataFrame, request_features: DataFrame, features: list[str]) -> DataFrame:

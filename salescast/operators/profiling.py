@@ -7,14 +7,15 @@ in wide form in a single pass and then unpivoted into long rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salescast.operators.quantiles import quantiles_from_ranks, ranked_histogram
+from salescast.operators.quantiles import quantiles_from_ranks, rank_stored_histogram, value_histogram
 from salescast.operators.summaries import monthly_summaries
+from salescast.session import workspace_dir
 
 FLOAT_TYPES = (T.FloatType, T.DoubleType)
 
@@ -110,19 +111,17 @@ def head(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:
     return top.withColumn("row_number", F.row_number().over(Window.orderBy(*keys)).cast("int"))
 
 
-def long_values(df: DataFrame, cols: Sequence[str], stage: str) -> DataFrame:
-    """(stage, column_name, value) for each listed column of each row."""
-    return df.select(
-        F.lit(stage).alias("stage"),
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
-                    for c in cols
-                ]
-            )
-        ).alias("_kv"),
-    ).select("stage", "_kv.column_name", "_kv.value")
+def long_values(df: DataFrame, cols: Sequence[str], stages: Mapping[str, Column | None]) -> DataFrame:
+    """(stage, column_name, value) for each listed column of each row, once for every stage whose condition holds.
+
+    A stage without a condition takes all rows. All stages come from one pass over ``df``.
+    """
+    entries = []
+    for stage, kept in stages.items():
+        for c in cols:
+            entry = F.struct(F.lit(stage).alias("stage"), F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
+            entries.append(entry if kept is None else F.when(kept, entry))
+    return df.select(F.explode(F.array(*entries)).alias("_kv")).where("_kv IS NOT NULL").select("_kv.*")
 
 
 def box_stats_from_quartiles(hist: DataFrame, quartiles: DataFrame, by: Sequence[str], whis: float = 1.5) -> DataFrame:
@@ -151,14 +150,15 @@ def box_stats_from_quartiles(hist: DataFrame, quartiles: DataFrame, by: Sequence
 
 
 def box_stats(long: DataFrame, by: Sequence[str] = ("stage", "column_name")) -> DataFrame:
-    """Quartiles, whiskers (furthest values within 1.5 IQR) and outlier counts per group."""
+    """Quartiles, whiskers (furthest values within 1.5 IQR) and outlier counts per group.
+
+    The rows are read once, into a stored count of each distinct value; all else comes from that.
+    """
     by = list(by)
     probs, names = [0.25, 0.5, 0.75], ["q1", "median", "q3"]
-    hist = long.where(F.col("value").isNotNull()).groupBy(*by, "value").agg(
-        F.count(F.lit(1)).alias("_cnt")
-    )
-    ranked = ranked_histogram(long, "value", by)
-    quartiles = quantiles_from_ranks(ranked, "value", probs, names, by)
+    workspace_dir(long.sparkSession)
+    hist = value_histogram(long, "value", by).checkpoint()
+    quartiles = quantiles_from_ranks(rank_stored_histogram(hist, "value", by), "value", probs, names, by)
     return box_stats_from_quartiles(hist, quartiles.drop("n"), by)
 
 

@@ -59,9 +59,19 @@ def ranked_histogram(
     df: DataFrame, value: str, by: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
     """Histogram rows with their 0-based rank interval [_first, _end) and group size _n."""
+    return rank_values(value_histogram(df, value, by), value, _range_cuts(df, value, buckets), by)
+
+
+def rank_stored_histogram(
+    hist: DataFrame, value: str, by: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
+    """As :func:`ranked_histogram`, from a value histogram that is stored and so cheap to read twice."""
+    return rank_values(hist, value, _range_cuts(hist, value, buckets), by)
+
+
+def rank_values(hist: DataFrame, value: str, cuts: list[float], by: Sequence[str]) -> DataFrame:
+    """Rank intervals of a value histogram, worked out range by range between the cut points."""
     by = list(by)
-    cuts = _range_cuts(df, value, buckets)
-    hist = value_histogram(df, value, by)
     hist = hist.withColumn("_bucket", _bucket_of(F.col(value).cast("double"), cuts))
     totals = hist.groupBy(*by, "_bucket").agg(F.sum("_cnt").alias("_bcnt"))
     by_group = Window.partitionBy(*by) if by else Window.partitionBy()

@@ -102,9 +102,7 @@ def sales_head(spark: SparkSession, data_dir: str) -> DataFrame:
 def _box_input(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = Tables(spark, data_dir).sales
     cols = ["item_cnt_day", "item_price"]
-    return profiling.long_values(sales, cols, "raw").unionByName(
-        profiling.long_values(cleaning.drop_outliers(sales), cols, "filtered")
-    )
+    return profiling.long_values(sales, cols, {"raw": None, "filtered": cleaning.outlier_filter()})
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:

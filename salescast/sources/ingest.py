@@ -44,14 +44,21 @@ def validate_sales(sales: DataFrame, first_year: int = FIRST_YEAR) -> tuple[Data
     return _split(with_day, reason)
 
 
+def _store_checked(good: DataFrame, bad: DataFrame, path: str) -> DataFrame:
+    """Write good rows to ``path``, a folder for each month, and the others beside it; returns the stored good rows.
+
+    Rows are brought together by month first, a large month in several parts, so that a month has few files.
+    """
+    good.hint("rebalance", MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(path)
+    bad.write.mode("overwrite").parquet(f"{path}_quarantine")
+    stored = good.sparkSession.read.parquet(path)
+    return stored.select(*[F.col(c).cast(good.schema[c].dataType) for c in good.columns])
+
+
 def ingest_sales(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Validated daily sales written partitioned by month; returns the stored good rows."""
     raw = read_parquet_table(spark, data_dir, SALES, nan_as_null=False)
-    good, bad = validate_sales(raw)
-    good.write.mode("overwrite").partitionBy(MONTH).parquet(f"{out_dir}/sales")
-    bad.write.mode("overwrite").parquet(f"{out_dir}/sales_quarantine")
-    stored = spark.read.parquet(f"{out_dir}/sales")
-    return stored.select(*good.columns)
+    return _store_checked(*validate_sales(raw), f"{out_dir}/sales")
 
 
 def validate_feature_table(ft: DataFrame, forecast_month: int = 34) -> tuple[DataFrame, DataFrame]:
@@ -75,8 +82,4 @@ def validate_feature_table(ft: DataFrame, forecast_month: int = 34) -> tuple[Dat
 def load_feature_table(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Validated feature table written partitioned by month; returns the stored good rows."""
     ft = read_parquet_table(spark, data_dir, FEATURE_TABLE, nan_as_null=False)
-    good, bad = validate_feature_table(ft)
-    good.write.mode("overwrite").partitionBy(MONTH).parquet(f"{out_dir}/feature_table")
-    bad.write.mode("overwrite").parquet(f"{out_dir}/feature_table_quarantine")
-    stored = spark.read.parquet(f"{out_dir}/feature_table")
-    return stored.select(*[F.col(c).cast(good.schema[c].dataType) for c in good.columns])
+    return _store_checked(*validate_feature_table(ft), f"{out_dir}/feature_table")

@@ -11,6 +11,8 @@ so state is kept per key (its size is the number of keys, not of lines).
 
 from __future__ import annotations
 
+import functools
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -56,6 +58,10 @@ def read_sales_stream(spark: SparkSession, data_dir: str, max_files_per_trigger:
     )
 
 
+# Micro-batches after which the table of a stream is written anew as one snapshot.
+COMPACT_AFTER = 10
+
+
 def _check_missing(error: AnalysisException) -> None:
     """Pass over a log that has no batch yet; raise every other error."""
     if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
@@ -63,37 +69,86 @@ def _check_missing(error: AnalysisException) -> None:
 
 
 class UpsertLog:
-    """A table of per-key rows maintained as one folder per micro-batch."""
+    """A table of per-key rows, kept as a snapshot and one folder for each micro-batch after it.
+
+    Once ``COMPACT_AFTER`` batches have gathered, the table as it then is becomes the next
+    snapshot, and later batches go to a new folder. Reading takes as long after a thousand
+    batches as after ten. A snapshot counts from the moment the manifest names it: a stop
+    before that leaves the earlier snapshot and its batches in use.
+    """
 
     def __init__(self, path: str, key: Sequence[str]):
         self.path = path.rstrip("/")
         self.key = list(key)
+        self._snapshot: str | None = None
+        self._looked = False
+
+    def snapshot(self, spark: SparkSession) -> str | None:
+        """Name of the snapshot in use; there is none until the first batches are compacted."""
+        if not self._looked:
+            try:
+                named = spark.read.schema("number int, name string").json(f"{self.path}/_manifest")
+                self._snapshot = named.agg(F.max_by("name", "number")).first()[0]
+            except AnalysisException as e:
+                _check_missing(e)
+            self._looked = True
+        return self._snapshot
+
+    def _batches(self, spark: SparkSession) -> str:
+        name = self.snapshot(spark)
+        return f"{self.path}/_after/{name}" if name else self.path
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{self._batches(batch.sparkSession)}/batch={batch_id}")
+
+    def _stored(self, spark: SparkSession) -> DataFrame | None:
+        """Rows of the snapshot and of the batches after it, with the ``batch`` that wrote them."""
+        parts = []
+        name = self.snapshot(spark)
+        for path in ([f"{self.path}/_snapshots/{name}"] if name else []) + [self._batches(spark)]:
+            try:
+                parts.append(spark.read.parquet(path))
+            except AnalysisException as e:
+                _check_missing(e)
+        return functools.reduce(DataFrame.unionByName, parts) if parts else None
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        """Each key's row from the latest batch that changed it."""
+        values = [c for c in stored.columns if c not in self.key]
+        latest = F.max_by(F.struct(*values), F.col("batch")).alias("_v")
+        return stored.groupBy(*self.key).agg(latest).select(*self.key, "_v.*")
 
     def read(self, spark: SparkSession, columns: Sequence[str]) -> DataFrame:
-        """Each key's row from the latest batch that changed it."""
+        """The table as the batches so far have left it."""
+        stored = self._stored(spark)
+        if stored is None:
+            return spark.createDataFrame([], ", ".join(f"{c} double" for c in columns))
+        return self._current(stored.select(*columns, "batch")).select(*columns)
+
+    def compact(self, spark: SparkSession) -> None:
+        """Make the table the next snapshot if enough batches have gathered. Call it between runs of the stream."""
         try:
-            log = spark.read.parquet(self.path)
+            batches = spark.read.parquet(self._batches(spark)).agg(F.count_distinct("batch"), F.max("batch")).first()
         except AnalysisException as e:
             _check_missing(e)
-            schema = ", ".join(f"{c} string" for c in columns)
-            return spark.createDataFrame([], schema)
-        values = [c for c in columns if c not in self.key]
-        latest = F.max_by(F.struct(*values), F.col("batch")).alias("_v")
-        return log.groupBy(*self.key).agg(latest).select(*self.key, *[F.col(f"_v.{c}").alias(c) for c in values])
+            return
+        if batches[0] < COMPACT_AFTER:
+            return
+        name = f"{batches[1]}-{uuid.uuid4().hex[:8]}"
+        self._current(self._stored(spark)).write.parquet(f"{self.path}/_snapshots/{name}")
+        self._use(spark, batches[1], name)
+
+    def _use(self, spark: SparkSession, number: int, name: str) -> None:
+        row = spark.createDataFrame([(number, name)], "number int, name string")
+        row.coalesce(1).write.mode("append").json(f"{self.path}/_manifest")
+        self._snapshot = name
 
 
 class AppendLog(UpsertLog):
     """Rows that are only ever added (each batch folder holds that batch's new rows)."""
 
-    def read(self, spark: SparkSession, columns: Sequence[str]) -> DataFrame:
-        try:
-            return spark.read.parquet(self.path).select(*columns)
-        except AnalysisException as e:
-            _check_missing(e)
-            return spark.createDataFrame([], ", ".join(f"{c} double" for c in columns))
+    def _current(self, stored: DataFrame) -> DataFrame:
+        return stored
 
 
 def _stream_dir(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -110,6 +165,7 @@ def run_to_end(stream: DataFrame, sink: UpsertLog, checkpoint: str, mode: str =
         .start()
     )
     query.awaitTermination()
+    sink.compact(stream.sparkSession)
 
 
 def kept_lines(stream: DataFrame) -> DataFrame:

@@ -124,7 +124,7 @@ def test_sketched_box_statistics_of_few_values(spark):
     lines = spark.createDataFrame(rows, "date_block_num int, x double, price double")
     path, kept = run_path(spark, "quantiles"), F.col("price") < 5
     found = {(r.stage, r.column_name): tuple(r)[2:] for r in profiling.approx_box_stats(lines, ["x"], kept, path).collect()}
-    exact = profiling.box_stats(profiling.long_values(lines, ["x"], "raw").unionByName(profiling.long_values(lines.where(kept), ["x"], "filtered")))
+    exact = profiling.box_stats(profiling.long_values(lines, ["x"], {"raw": None, "filtered": kept}))
     for r in exact.collect():
         assert found[r.stage, r.column_name][3:] == tuple(r)[5:]
     assert profiling.approx_box_stats(lines.limit(0), ["x"], kept, run_path(spark, "no_quantiles")).count() == 0

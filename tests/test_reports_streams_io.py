@@ -13,8 +13,7 @@ from salescast.plans import preparation, publishing, reports
 from salescast.session import run_path
 from salescast.sources import ingest
 from salescast.sources.publish import FORECAST_SCHEMA, read_forecast, write_forecast
-from salescast.sources.tables import Tables, read_csv_table
-
+from salescast.sources.tables import FEATURE_TABLE, Tables, read_csv_table, table_path
 from salescast.streaming import incremental, sales_streams
 from tests.conftest import duck_for
 
@@ -128,6 +127,27 @@ def test_ingest_quarantines_bad_dates(spark):
     assert str(good.first().sale_date) == "2019-02-15"
 
 
+def test_feature_table_quarantine_and_files_per_month(spark, small):
+    """Made-up faults beside good rows: each bad row is set aside with its reason, and a month has few files."""
+    table = spark.read.parquet(table_path(small, FEATURE_TABLE)).dropDuplicates(["date_block_num", "shop_id", "item_id"])
+    one = table.where("date_block_num = 20").orderBy("shop_id", "item_id").limit(4)
+    rows = [r.asDict() for r in one.collect()]
+    repeated, late, unlabelled, early = (dict(r) for r in rows)
+    late["date_block_num"], unlabelled["item_cnt_month"], early["date_block_num"] = 40, None, 34
+    good = table.join(one.select("date_block_num", "shop_id", "item_id"), ["date_block_num", "shop_id", "item_id"], "left_anti")
+    keep = good.where("date_block_num < 20").select(*table.columns)
+    faults = spark.createDataFrame([tuple(r[c] for c in table.columns) for r in (repeated, repeated, late, unlabelled, early)], table.schema)
+    data_dir, out = run_path(spark, "faulty"), run_path(spark, "checked")
+    keep.unionByName(faults).repartition(20).write.parquet(table_path(data_dir, FEATURE_TABLE))
+    stored = ingest.load_feature_table(spark, data_dir, out)
+    assert stored.count() == keep.count()
+    bad = spark.read.parquet(f"{out}/feature_table_quarantine")
+    assert {r.reason: r["count"] for r in bad.groupBy("reason").count().collect()} == {
+        "repeated key": 2, "month out of range": 1, "missing label": 1, "label on forecast month": 1,
+    }
+    assert len(stored.inputFiles()) <= 2 * keep.select("date_block_num").distinct().count()
+
+
 def test_ingest_jobs_keep_rows(spark, small):
     stored = publishing.sales_ingest(spark, small)
     assert stored.count() == Tables(spark, small).sales.count()
