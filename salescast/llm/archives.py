@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from salescast.llm.common import checkpointed
 
@@ -147,9 +148,25 @@ def _field(name: str, value: Column, end: str = "") -> Column:
     return F.concat(F.lit(f"{name}: "), value, F.lit(f"{end}\r\n"))
 
 
+@F.arrow_udf(BinaryType())
+def _member(records: pa.Array) -> pa.Array:
+    """Each record as a gzip member of its own, without the zero byte that ends it.
+
+    A member ends with its content's length, whose last byte is zero below 16 MB; longer
+    records are followed by an empty member.
+    """
+    found = []
+    for record in records:
+        member = gzip.compress(record.as_py(), 6, mtime=0)
+        found.append((member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1])
+    return pa.array(found, pa.binary())
+
+
 def convert_archives(spark: SparkSession, source: str, target: str, preferred: Column | None = None) -> None:
     """Write the captures of the ARC files in ``source`` to gzipped WARC files in ``target``.
 
+    Every record is a gzip member of its own, so readers can start at any of them.
+
     Of captures with equal payloads, the one with the highest ``preferred`` value (an expression
     over a capture's columns; by default its date) is the response, and the others revisit it.
     """
@@ -178,9 +195,10 @@ def convert_archives(spark: SparkSession, source: str, target: str, preferred: C
         _field("Content-Length", F.octet_length(block).cast("string")),
         F.lit("\r\n"),
     )
-    # The text writer ends each record with the last of its four closing characters.
-    record = F.concat(header.cast("binary"), block, F.lit("\r\n\r").cast("binary")).cast("string")
-    found.select(record.alias("value")).write.option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(target)
+    record = F.concat(header.cast("binary"), block, F.lit("\r\n\r\n").cast("binary"))
+    # The text writer adds the zero byte that ends each member.
+    members = found.select(_member(record).cast("string").alias("value"))
+    members.write.option("lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_FILE).text(target)
 
 
 def archive_contents(spark: SparkSession, path: str) -> DataFrame:

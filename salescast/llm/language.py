@@ -2,7 +2,7 @@
 
 Words are runs of letters in lower case. A word's characters and its end are predicted from
 up to three characters before them, word start included, so a word's log-probability does
-not depend on its neighbours and is worked out once per worker. Counts come from all training
+not depend on its neighbours and is worked out once per worker. Counts come from the training
 documents and are stored as a table of contexts with the characters that follow them. Workers
 hold the most frequent contexts; words with any other context are joined with the table.
 """
@@ -34,6 +34,8 @@ MAX_WORDS = 500_000
 REJECT_SIGMA = 8.0
 #: Factors of the evidence among which the sharpest honest confidence is chosen.
 SHARPNESS = (0.02, 0.05, 0.1, 0.2, 0.5, 1.0)
+#: One text in so many sets the limits instead of being counted, in languages of at least so many distinct texts.
+LIMIT_SHARE, LIMIT_TEXTS = 10, 200
 UNKNOWN = "und"
 #: Probability of a character that no training text has: one of the assigned code points.
 UNSEEN = 1 / 150_000
@@ -267,7 +269,8 @@ def _with_sums(docs: DataFrame, models: LanguageModels, column: str, held: int)
 
 
 def _calibrate(texts: DataFrame, models: LanguageModels, held: int) -> None:
-    """Take each language's usual cross-entropy and spread from all its distinct texts, and the confidence."""
+    """Take each language's usual cross-entropy and spread from its distinct ``texts``, and the confidence."""
+    texts = texts.where(F.col("lang").isin(models.languages))
     scored = _with_sums(texts, models, "sums", held)
     scored = scored.select("lang", F.xxhash64("text").alias("k1"), F.hash("text").alias("k2"), "sums").dropDuplicates(["lang", "k1", "k2"])
     chars, n = F.col("sums")[len(models.languages)], len(models.languages)
@@ -294,15 +297,23 @@ def _calibrate(texts: DataFrame, models: LanguageModels, held: int) -> None:
         models.usual[models.languages.index(r["lang"])] = r["middle"], r["spread"], np.sqrt(max(noise, 0.0))
         loss += [r[f"s{i}"] for i in range(len(SHARPNESS))]
     models.sharpness = SHARPNESS[int(np.argmin(loss))]
+    # Where no text with a letter was left to tell, only what looks like random letters is rejected.
+    untold = models.usual[:, 0] == 0
+    models.usual[untold, 0] = models.random[untold]
 
 
 def train(labelled: DataFrame, held: int = HELD_CONTEXTS) -> LanguageModels:
     """Models of the languages in ``labelled`` (``text, lang``); rows without a language don't count.
 
+    A tenth of the distinct texts isn't counted but sets the limits for rejection and confidence, which
+    so hold for new texts. Languages with few texts use all of them for both.
     Without any labelled text that has a letter, there are no languages, and every text is unknown.
     """
     labelled = labelled.where("lang is not null").select("lang", "text")
-    contexts = _contexts(labelled)
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n"))
+    large = F.col("lang").isin([r["lang"] for r in sizes.where(F.col("n") >= LIMIT_TEXTS).collect()])
+    apart = F.pmod(F.xxhash64("text"), F.lit(LIMIT_SHARE)) == 0
+    contexts = _contexts(labelled.where(~(large & apart)))
     kinds = contexts.groupBy("lang", F.length("context").alias("k")).agg(
         F.sum(F.size(F.filter("n", lambda x: x == 1))).alias("n1"), F.sum(F.size(F.filter("n", lambda x: x == 2))).alias("n2")
     )
@@ -318,7 +329,7 @@ def train(labelled: DataFrame, held: int = HELD_CONTEXTS) -> LanguageModels:
     entropy = letters.agg((F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")).alias("h")).collect()
     random = np.array([r["h"] for r in sorted(entropy, key=lambda r: r["lang"])])
     models = LanguageModels(languages, contexts, discounts, random, np.zeros((len(languages), 3)))
-    _calibrate(labelled, models, held)
+    _calibrate(labelled.where(~large | apart), models, held)
     return models
 
 

@@ -6,6 +6,7 @@ import gzip
 import os
 import random
 import re
+import zlib
 from itertools import combinations
 
 import numpy as np
@@ -216,6 +217,19 @@ def test_every_language_has_its_own_limits(spark):
     assert models.languages == ["de", "en"] and (models.usual[:, 0] > 0).all()
 
 
+def test_limits_come_from_texts_that_were_not_counted(spark):
+    """Made-up names make every text partly new; the usual cross-entropy is that of new texts, not of counted ones."""
+
+    def named(n, seed):
+        pick = random.Random(seed)
+        return [f"{x} {''.join(pick.choices('aeioubcdfghklmnprst', k=40))}" for x in sentences(ENGLISH, n, seed)]
+
+    models = language.train(spark.createDataFrame([(x, "en") for x in named(600, 1)], "text string, lang string"))
+    new = language.identify(spark.createDataFrame(list(enumerate(named(300, 2))), DOCS), models, "r").select("r.*").collect()
+    assert models.usual[0, 0] == pytest.approx(np.median([r.cross_entropy for r in new]), rel=0.05)
+    assert all(r.accepted for r in new)
+
+
 def test_toxic_texts_are_found(spark):
     # "zorgish" and "blarf" stand for insults.
     clean, insults = sentences(ENGLISH, 120, 9), ("zorgish", "blarfing", "blarfed")
@@ -283,6 +297,31 @@ def test_archives_round_trip(spark, tmp_path):
     assert all(found[str(i + j)].digest == archives.payload_digest(bodies[i]) for i in range(4) for j in (0, 10))
     assert {k for k, r in found.items() if r.type == "response"} == {"10", "12", "13"}
     assert found["1"].refers_to == found["13"].record_id and found["13"].date == "2001-02-03T04:05:13Z"
+    members = []
+    for path in (tmp_path / "out").glob("part-*"):
+        rest = path.read_bytes()
+        while rest:
+            reader = zlib.decompressobj(31)
+            members.append(reader.decompress(rest))
+            rest = reader.unused_data
+    assert len(members) == 8 and all(m.startswith(b"WARC/1.1\r\n") and m.endswith(b"\r\n\r\n") for m in members)
+
+
+def test_long_and_no_captures_are_archived(spark, tmp_path):
+    """A made-up capture of over 16 MB, whose length needs all four bytes, between two short ones; and an empty folder."""
+    bodies = [b"a", b"0123456789abcdef" * (1 << 20) + b"end", b"b"]
+    about = b"1 0 x\nfields\n"
+    out = b"filedesc://f 0.0.0.0 20010203 text/plain %d\n%s\n" % (len(about), about)
+    for i, body in enumerate(bodies):
+        out += b"http://e.org/%d 1.2.3.4 20010203040506 text/plain %d\n%s\n" % (i, len(body), body)
+    for name in ("in", "none"):
+        (tmp_path / name).mkdir()
+    (tmp_path / "in/a.arc").write_bytes(out)
+    archives.convert_archives(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    found = archives.archive_contents(spark, str(tmp_path / "out")).collect()
+    assert sorted((r.uri[-1], r.payload_bytes, r.type) for r in found) == [(str(i), len(b), "resource") for i, b in enumerate(bodies)]
+    archives.convert_archives(spark, str(tmp_path / "none"), str(tmp_path / "still_none"))
+    assert archives.archive_contents(spark, str(tmp_path / "still_none")).count() == 0
 
 
 def test_pipeline_takes_odd_and_empty_tables(spark, odd, tmp_path):
