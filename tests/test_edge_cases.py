@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from salescast.functions.numeric import clip
+from salescast.functions.numeric import clip, row_sum
 from salescast.functions.text import (
     ALL_CATEGORY_REPAIRS,
     SHOP_TYPE_KEYWORDS,
@@ -63,6 +63,17 @@ def test_stale_items(spark):
     assert stale == [1, 3]
 
 
+def test_stale_items_have_no_sales_in_their_recent_months(spark):
+    """The months of an item's row summed up give the same stale items; missing months count as none."""
+    lines = [(m, 1, i, 5.0, q) for m, i, q in ((20, 1, 1.0), (21, 2, 1.0), (25, 3, 1.0), (30, 3, -1.0), (33, 4, None))]
+    df = sales_rows(spark, lines)
+    months = aggregates.pivot_periods(df)
+    stale = months.where(row_sum([str(m) for m in range(21, 34)]) == 0)
+    assert {r.item_id for r in stale.collect()} == {r.item_id for r in aggregates.stale_items(df).collect()} == {1, 3, 4}
+    odd = spark.createDataFrame([(1, None, 2.5), (None, None, None)], "a int, b double, c double")
+    assert [r[0] for r in odd.select(row_sum(["a", "b", "c"])).collect()] == [3.5, 0.0]
+
+
 def test_box_stats_example(spark):
     df = spark.createDataFrame([("s", "c", float(v)) for v in (1, 2, 4, 10)], "stage string, column_name string, value double")
     row = profiling.box_stats(df).collect()[0]
